@@ -48,7 +48,11 @@ def open_warehouse(spark: SparkSession, warehouse: str | Warehouse | None, label
 def detail_rows(spark: SparkSession, tables_dir: str, table: str, days: DayRange | None,
                 as_of_year: int | None = None) -> DataFrame:
     """The rows a detail table holds for `days`, computed from the raw log."""
-    log = read_session_log(spark, tables_dir, days)
+    return detail_rows_of(read_session_log(spark, tables_dir, days), table, as_of_year)
+
+
+def detail_rows_of(log: DataFrame, table: str, as_of_year: int | None = None) -> DataFrame:
+    """The rows of a detail table computed from a given log DataFrame."""
     if table == "dw_customer":
         return detail.dw_customer(log, as_of_year)
     if table == "dw_exposure":
@@ -82,7 +86,16 @@ def mart_rows(spark: SparkSession, tables_dir: str, wh: Warehouse, table: str,
 def load_detail(spark: SparkSession, tables_dir: str, wh: Warehouse, table: str,
                 days: DayRange | None, as_of_year: int | None = None, *,
                 files_per_day: int | None = None, clear_empty_days: bool = False) -> None:
-    wh.write(detail_rows(spark, tables_dir, table, days, as_of_year), table, days,
+    """Write one detail table for `days` from the log in `tables_dir`."""
+    load_detail_from(read_session_log(spark, tables_dir, days), wh, table, days, as_of_year,
+                     files_per_day=files_per_day, clear_empty_days=clear_empty_days)
+
+
+def load_detail_from(log: DataFrame, wh: Warehouse, table: str, days: DayRange | None,
+                     as_of_year: int | None = None, *, files_per_day: int | None = None,
+                     clear_empty_days: bool = False) -> None:
+    """Write one detail table for `days` from a log DataFrame (for example a re-landed log)."""
+    wh.write(detail_rows_of(log, table, as_of_year), table, days,
              files_per_day=files_per_day, clear_empty_days=clear_empty_days)
 
 
@@ -157,7 +170,8 @@ def _run_key(days: DayRange | None, as_of_year: int | None) -> str:
 
 
 def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayRange | None,
-                 as_of_year: int | None = None, tables: Sequence[str] = ALL_TABLES) -> None:
+                 as_of_year: int | None = None, tables: Sequence[str] = ALL_TABLES,
+                 after_table: Callable[[str], None] | None = None) -> None:
     """Write the detail tables, then the marts, recording each finished table in the ledger.
 
     A run started with the same arguments after a stop skips the tables the stopped run
@@ -176,6 +190,8 @@ def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayR
         else:
             build_mart(spark, tables_dir, wh, table, days)
         wh.mark_done(f"{key}|{table}")
+        if after_table is not None:
+            after_table(table)
     wh.mark_done(f"{key}|complete")
 
 
