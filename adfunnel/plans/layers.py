@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import detail, marts
 from adfunnel.schema import DAY, DETAIL_SCHEMAS, MART_SCHEMAS
-from adfunnel.sources.days import DayRange, optional_range
+from adfunnel.sources.days import DayRange, optional_range, restrict
 from adfunnel.sources.inputs import read_session_log, read_users
 from adfunnel.sources.warehouse import Warehouse
 
@@ -171,9 +171,10 @@ def _run_key(days: DayRange | None, as_of_year: int | None) -> str:
 
 def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayRange | None,
                  as_of_year: int | None = None, tables: Sequence[str] = ALL_TABLES,
-                 after_table: Callable[[str], None] | None = None) -> None:
+                 after_table: Callable[[str], None] | None = None, log: DataFrame | None = None) -> None:
     """Write the detail tables, then the marts, recording each finished table in the ledger.
 
+    `log`, when given, replaces the log in `tables_dir` as the source of the detail tables.
     A run started with the same arguments after a stop skips the tables the stopped run
     finished; once every table is done the run is marked complete, so the next run
     with those arguments rebuilds everything again (which changes nothing when the
@@ -185,7 +186,9 @@ def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayR
     for table in ordered:
         if table in done:
             continue
-        if table in DETAIL_SCHEMAS:
+        if table in DETAIL_SCHEMAS and log is not None:
+            load_detail_from(restrict(log, days), wh, table, days, as_of_year)
+        elif table in DETAIL_SCHEMAS:
             load_detail(spark, tables_dir, wh, table, days, as_of_year)
         else:
             build_mart(spark, tables_dir, wh, table, days)

@@ -59,3 +59,21 @@ def optional_range(begin: str | None, end: str | None) -> DayRange | None:
 def restrict(df, days: DayRange | None):
     """Keep the rows whose landing day lies in `days` (all rows when None)."""
     return df if days is None else df.where(days.contains())
+
+
+@dataclass(frozen=True)
+class DaySet:
+    """An explicit set of landing days (for refreshing scattered days such as late arrivals)."""
+
+    members: tuple[str, ...]
+
+    @staticmethod
+    def of(days) -> "DaySet":
+        return DaySet(tuple(sorted({parse_day(d).isoformat() for d in days})))
+
+    def contains(self, day: Column | str = DAY) -> Column:
+        col = F.col(day) if isinstance(day, str) else day
+        return col.isin(list(self.members)) if self.members else F.lit(False)
+
+    def days(self) -> list[str]:
+        return list(self.members)
