@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.functions.identity import age_band, age_from_idcard, gender_from_idcard
 from adfunnel.functions.payload import payload_columns
+from adfunnel.sources.inputs import spread_narrow_input
 from adfunnel.schema import (
     BASE, CUSTOMER_PAYLOAD_KEYS, DAY, REGISTER_PAYLOAD_KEY, STAGE_CLICK, STAGE_CUSTOMER,
     STAGE_EXPOSURE, STAGE_REGISTER,
@@ -29,7 +30,7 @@ def stage_rows(log: DataFrame, code: str) -> DataFrame:
 
 def dw_customer(log: DataFrame, as_of_year: int | None = None) -> DataFrame:
     """Target-customer rows with the payload flattened and age and gender derived (18 columns)."""
-    rows = payload_columns(stage_rows(log, STAGE_CUSTOMER).select(*BASE, "exts", "ct", DAY),
+    rows = payload_columns(spread_narrow_input(stage_rows(log, STAGE_CUSTOMER).select(*BASE, "exts", "ct", DAY)),
                            CUSTOMER_PAYLOAD_KEYS)
     return rows.select(
         *BASE, "idcard",
@@ -52,7 +53,7 @@ def dw_click(log: DataFrame) -> DataFrame:
 
 def dw_register(log: DataFrame) -> DataFrame:
     """Registration rows led by the account id from payload key `user_register`; NULL ids are kept."""
-    rows = payload_columns(stage_rows(log, STAGE_REGISTER).select(*BASE, "exts", "ct", DAY),
+    rows = payload_columns(spread_narrow_input(stage_rows(log, STAGE_REGISTER).select(*BASE, "exts", "ct", DAY)),
                            [REGISTER_PAYLOAD_KEY], names={REGISTER_PAYLOAD_KEY: "user_id"})
     return rows.select("user_id", *BASE, "ct", DAY)
 

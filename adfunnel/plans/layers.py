@@ -12,7 +12,9 @@ Ages are computed as of `as_of_year`, by default the year of each row's landing
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -182,10 +184,8 @@ def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayR
     """
     key = _run_key(days, as_of_year)
     done = _open_steps(wh, key)
-    ordered = [t for t in ALL_TABLES if t in tables]
-    for table in ordered:
-        if table in done:
-            continue
+
+    def build(table: str) -> str:
         if table in DETAIL_SCHEMAS and log is not None:
             load_detail_from(restrict(log, days), wh, table, days, as_of_year)
         elif table in DETAIL_SCHEMAS:
@@ -195,6 +195,20 @@ def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayR
         wh.mark_done(f"{key}|{table}")
         if after_table is not None:
             after_table(table)
+        return table
+
+    # The detail tables are independent of each other, and so are the marts: each layer's
+    # tables are written by concurrent Spark jobs, and the marts start once every detail
+    # table is committed. Worker threads inherit the caller's job group and properties.
+    for layer in (DETAIL_TABLES, MART_TABLES):
+        todo = [t for t in layer if t in tables and t not in done]
+        if not todo:
+            continue
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            futures = [pool.submit(inheritable_thread_target(build), t) for t in todo]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+        if errors:
+            raise errors[0]
     wh.mark_done(f"{key}|complete")
 
 

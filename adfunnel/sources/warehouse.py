@@ -153,11 +153,13 @@ class Warehouse:
         path = f"{self.root}/{_LEDGER}"
         if not _path_exists(self.spark, path):
             return []
-        return [(r.step, r.at_ns) for r in self.spark.read.schema(_LEDGER_SCHEMA).json(path).collect()]
+        entries = self.spark.read.schema(_LEDGER_SCHEMA).option("recursiveFileLookup", "true").json(path)
+        return [(r.step, r.at_ns) for r in entries.collect()]
 
     def done_steps(self) -> set[str]:
         return {step for step, _at in self.ledger_rows()}
 
     def mark_done(self, step: str) -> None:
+        """Record a finished step. Each entry is its own folder, so concurrent steps never share a commit."""
         row = self.spark.createDataFrame([(step, time.time_ns())], _LEDGER_SCHEMA)
-        row.coalesce(1).write.mode("append").json(f"{self.root}/{_LEDGER}")
+        row.coalesce(1).write.json(f"{self.root}/{_LEDGER}/{time.time_ns()}-{uuid.uuid4().hex[:8]}")

@@ -93,30 +93,30 @@ def test_clearing_empty_days_is_opt_in(spark, tables):
         assert ("2025-05-06" in counts(wh.read("dw_click"))) is (not clear)
 
 
-def test_restart_skips_finished_tables_and_matches_a_clean_run(spark, tables):
+def test_restart_skips_finished_tables_and_matches_a_clean_run(spark, tables, monkeypatch):
     days = DayRange.of("2025-05-01", "2025-05-03")
     wh = Warehouse.fresh(spark, "test-restart")
+    real_build = layers.build_mart
 
-    class Stop(Exception):
-        pass
+    def failing_build(spark_, tables_dir, wh_, table, days_):
+        if table == "dm_click_cube":
+            raise RuntimeError("stopped while writing the click mart")
+        real_build(spark_, tables_dir, wh_, table, days_)
 
-    def stop_after_two(table, seen=[]):
-        seen.append(table)
-        if len(seen) == 2:
-            raise Stop()
-
-    with pytest.raises(Stop):
-        layers.run_backfill(spark, tables, wh, days, after_table=stop_after_two)
+    monkeypatch.setattr(layers, "build_mart", failing_build)
+    with pytest.raises(RuntimeError):
+        layers.run_backfill(spark, tables, wh, days)
+    monkeypatch.setattr(layers, "build_mart", real_build)
     written = []
     layers.run_backfill(spark, tables, wh, days, after_table=written.append)
-    assert written == layers.ALL_TABLES[2:]
+    assert written == ["dm_click_cube"]
     clean = Warehouse.fresh(spark, "test-clean")
     layers.run_backfill(spark, tables, clean, days)
     report = lambda w: sorted(map(tuple, layers.table_day_counts(w, layers.ALL_TABLES, days).collect()))
     assert report(wh) == report(clean)
     again = []
     layers.run_backfill(spark, tables, wh, days, after_table=again.append)
-    assert again == layers.ALL_TABLES and report(wh) == report(clean)
+    assert sorted(again) == sorted(layers.ALL_TABLES) and report(wh) == report(clean)
 
 
 def test_mart_laws_hold(spark, tables):
