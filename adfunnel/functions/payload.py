@@ -34,8 +34,8 @@ _STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
-# An object must end at its closing brace; only JSON white space may follow.
-_ENDS_AS_OBJECT = r"\}[ \t\r\n]*$"
+# JSON white space, which may follow the closing brace of the object.
+_JSON_SPACE = " \t\r\n"
 
 
 def parse_payload(exts: Column | str, keys: Sequence[str]) -> Column:
@@ -46,7 +46,8 @@ def parse_payload(exts: Column | str, keys: Sequence[str]) -> Column:
 
 
 def _valid(parsed: Column, exts: Column) -> Column:
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull() & exts.rlike(_ENDS_AS_OBJECT)
+    ends_as_object = F.btrim(exts, F.lit(_JSON_SPACE)).endswith("}")
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull() & ends_as_object
 
 
 def payload_is_object(exts: Column | str = "exts") -> Column:
@@ -60,9 +61,9 @@ def payload_columns(df: DataFrame, keys: Sequence[str], exts: str = "exts",
                     names: dict[str, str] | None = None) -> DataFrame:
     """Add one string column per payload key (named after the key, or `names[key]`)."""
     names = names or {}
-    tmp = "__payload"
+    tmp, ok = "__payload", "__payload_ok"
     col = F.col(exts)
-    out = df.withColumn(tmp, parse_payload(col, keys))
-    ok = _valid(F.col(tmp), col)
-    out = out.withColumns({names.get(k, k): F.when(ok, F.col(tmp)[k]) for k in keys})
-    return out.drop(tmp)
+    # The validity flag is its own column so it is evaluated once per row, not once per key.
+    out = df.withColumn(tmp, parse_payload(col, keys)).withColumn(ok, _valid(F.col(tmp), col))
+    out = out.withColumns({names.get(k, k): F.when(F.col(ok), F.col(tmp)[k]) for k in keys})
+    return out.drop(tmp, ok)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,22 +12,34 @@ from adfunnel.sources.inputs import read_session_log, read_users
 from adfunnel.sources.warehouse import shared_scratch_dir
 
 
-def click_propensity_scores(spark: SparkSession, tables_dir: str, split_day: str = "2025-05-24",
-                            as_of_year: int | None = None) -> DataFrame:
-    """Learn click probability of exposed sessions before `split_day`; score sessions from it on."""
+def holdout_start(log: DataFrame, holdout_days: int) -> str:
+    """First day of the last `holdout_days` landing days of the log."""
+    last = log.agg(F.max("bdp_day")).first()[0]
+    return (date.fromisoformat(last) - timedelta(days=holdout_days - 1)).isoformat()
+
+
+def click_propensity_scores(spark: SparkSession, tables_dir: str, split_day: str | None = None,
+                            holdout_days: int = 7, as_of_year: int | None = None) -> DataFrame:
+    """Learn click probability of exposed sessions before `split_day`; score sessions from it on.
+
+    Without `split_day`, the last `holdout_days` landing days of the log are held out.
+    """
     shared_scratch_dir(spark)
     log = read_session_log(spark, tables_dir)
+    split_day = split_day or holdout_start(log, holdout_days)
     return models.click_propensity(log, detail.dw_customer(log, as_of_year), split_day)
 
 
-def register_propensity_scores(spark: SparkSession, tables_dir: str, split_day: str = "2025-05-24",
-                               as_of_year: int | None = None) -> DataFrame:
+def register_propensity_scores(spark: SparkSession, tables_dir: str, split_day: str | None = None,
+                               holdout_days: int = 7, as_of_year: int | None = None) -> DataFrame:
     """Learn which clicked sessions register an existing account; score sessions from `split_day` on.
 
-    A registration counts when its account id is in the account table.
+    A registration counts when its account id is in the account table. Without
+    `split_day`, the last `holdout_days` landing days of the log are held out.
     """
     shared_scratch_dir(spark)
     log = read_session_log(spark, tables_dir)
+    split_day = split_day or holdout_start(log, holdout_days)
     register = detail.dw_register(log)
     accounts = read_users(spark, tables_dir).where(F.col("user_id").isNotNull()).select("user_id")
     matched = register.join(accounts, "user_id", "left_semi").select(

@@ -7,6 +7,7 @@ Every reader declares its schema instead of inferring it, so `bdp_day` stays a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adfunnel.schema import AGE_RANGE_CODES_SCHEMA, LOG_SCHEMA, STATUS_CODES_SCHEMA, USERS_SCHEMA
 from adfunnel.sources.days import DayRange, restrict
@@ -54,4 +55,5 @@ def spread_narrow_input(df: DataFrame) -> DataFrame:
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df
-    return df.repartition(parallelism)
+    # Hash rather than round-robin placement: it is deterministic without sorting the rows first.
+    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in df.columns[:8]]))
