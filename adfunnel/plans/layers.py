@@ -116,13 +116,28 @@ def _detail_job(table: str) -> Callable[..., DataFrame]:
     return job
 
 
+def run_concurrently(fn: Callable[[str], object], items: Sequence[str]) -> None:
+    """Run `fn` for each item in its own thread (each starts its own Spark jobs); re-raise the first error.
+
+    Worker threads inherit the caller's Spark job group and local properties, so
+    cancelling the caller's job group stops them too.
+    """
+    if not items:
+        return
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(inheritable_thread_target(fn), item) for item in items]
+        errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 def _mart_job(table: str) -> Callable[..., DataFrame]:
     def job(spark: SparkSession, tables_dir: str, warehouse: str | Warehouse | None = None,
             begin: str | None = None, end: str | None = None, as_of_year: int | None = None) -> DataFrame:
         days = optional_range(begin, end)
         wh = open_warehouse(spark, warehouse, table)
-        for source in MART_INPUTS[table]:
-            load_detail(spark, tables_dir, wh, source, days, as_of_year)
+        run_concurrently(lambda source: load_detail(spark, tables_dir, wh, source, days, as_of_year),
+                         MART_INPUTS[table])
         build_mart(spark, tables_dir, wh, table, days)
         return wh.read(table, days)
     return job
@@ -199,16 +214,9 @@ def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayR
 
     # The detail tables are independent of each other, and so are the marts: each layer's
     # tables are written by concurrent Spark jobs, and the marts start once every detail
-    # table is committed. Worker threads inherit the caller's job group and properties.
+    # table is committed.
     for layer in (DETAIL_TABLES, MART_TABLES):
-        todo = [t for t in layer if t in tables and t not in done]
-        if not todo:
-            continue
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            futures = [pool.submit(inheritable_thread_target(build), t) for t in todo]
-            errors = [f.exception() for f in futures if f.exception() is not None]
-        if errors:
-            raise errors[0]
+        run_concurrently(build, [t for t in layer if t in tables and t not in done])
     wh.mark_done(f"{key}|complete")
 
 
