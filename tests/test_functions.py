@@ -11,6 +11,7 @@ from adfunnel.sources.days import DayRange, DaySet
 
 
 def test_payload_values_only_from_strict_objects(spark):
+    # made-up payloads, some deliberately malformed
     cases = [
         ('{"aid":"a1","idcard":"x"}', "a1", True),
         ('{"aid":"a1", "idcard":"x"}', "a1", True),   # spaces after commas
@@ -31,7 +32,7 @@ def test_payload_values_only_from_strict_objects(spark):
     assert [(r.aid, r.ok) for r in out] == [(c[1], c[2]) for c in cases]
 
 
-# (idcard, age, gender, age_range) with ages as of 2019
+# Made up for the test: invented identity-card texts, as (idcard, age, gender, age_range) as of 2019
 ID_CASES = [
     ("000000199001010011", 29, 1, "3"),
     ("00000020050101002X", 14, 0, "1"),
@@ -69,6 +70,7 @@ def test_age_band_boundaries(spark, age, band):
 
 
 def test_idcard_shapes(spark):
+    # made-up identity-card texts
     cases = [("11010119900101001X", "valid"), ("110101199001010011", "valid"), ("11010119900101001x", "malformed"),
              ("110101900101001", "malformed"), ("", "malformed"), (" 110101199001010011", "malformed"),
              (None, "missing")]

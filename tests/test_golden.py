@@ -7,6 +7,7 @@ from adfunnel.schema import LOG_SCHEMA
 
 DAY1, DAY2 = "2019-09-24", "2019-09-25"
 A = '{"idcard":"000000199001010011","area_code":"11","aid":"a1"}'
+# Made up for the test: invented sessions, devices and identity-card numbers.
 ROWS = [  # (session, stage, device, source, exts, day); device_type '1', channel 'c1', ct 0 everywhere
     ("r1", "01", "d1", "s1", A, DAY1),
     ("r2", "01", "d1", "s1", A.replace("a1", "a2"), DAY1),
