@@ -59,19 +59,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
         F.col("src") != F.col("dst")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, component) for every node of `edges`; component is the smallest node text."""
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and sum of row hashes: equal for equal edge lists, and cheap to compare."""
+    hashed = F.xxhash64("src", "dst").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count("*"), F.sum(hashed)).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of `edges`, which has distinct rows with src < dst; component is
+    the smallest node of the group."""
     current = edges.checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).unionByName(current.exceptAll(nxt)).limit(1).count()
-        current = nxt
-        if changed == 0:
+    known = _fingerprint(current)
+    while True:
+        current = _small_star(_large_star(current)).checkpoint()
+        before, known = known, _fingerprint(current)
+        if known == before:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    adj = _both_ways(current)
-    comp = adj.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    nodes = _both_ways(edges).select(F.col("u").alias("node")).distinct()
-    return (nodes.join(comp.withColumnRenamed("u", "node"), "node", "left")
-            .select("node", F.coalesce("component", "node").alias("component")))
+    # Every group is now a star around its smallest node.
+    spokes = current.select(F.col("dst").alias("node"), F.col("src").alias("component"))
+    centres = current.select(F.col("src").alias("node"), F.col("src").alias("component")).distinct()
+    return spokes.unionByName(centres)
