@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -23,8 +24,10 @@ from pyspark.sql import DataFrame
 #: Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces remembered by a worker before it starts afresh. Bounds memory, has no effect on results.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 REMEMBERED_CHARS = 40
+#: Rank of what is never merged.
+NEVER = 1 << 62
 
 
 def read_rank_file(path: str) -> bytes:
@@ -50,58 +53,89 @@ class ByteBpe:
         self._longest = max(map(len, self._latin), default=0)
         for token, rank in self._latin.items():
             self._automaton.add_word(token, rank)
-        self._adjacent: dict[tuple[int, int], bool] = {}
+        self._adjacent: dict[int, bool] = {}
+        self._ways: dict[str, list[tuple[int, int]]] = {}
+        self._edges: tuple[dict[int, list[tuple[str, int]]], ...] = ({}, {})
         self._pieces: dict[str, tuple[int, ...]] = {}
 
-    def merge(self, data: bytes) -> list[int]:
-        """Plain merging, lowest rank first. Takes quadratic time: only for the bytes of two tokens."""
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            ranks = [self.ranks.get(a + b, 1 << 62) for a, b in zip(parts, parts[1:])]
-            lowest = min(ranks)
-            if lowest == 1 << 62:
-                break
-            i = ranks.index(lowest)
+    def halves(self, token: str) -> tuple[str, str]:
+        """The two parts whose merge gives a token of several bytes."""
+        parts = list(token)
+        while len(parts) > 2:
+            ranks = [self._latin.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            i = ranks.index(min(ranks))
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts[0], parts[1]
+
+    def _edge(self, rank: int, side: int) -> list[tuple[str, int]]:
+        """What stands at the left (0) or right (1) edge of a token while it is merged: each part, and
+        the rank of the merge that takes it up."""
+        known = self._edges[side].get(rank)
+        if known is None:
+            token = self.tokens[rank].decode("latin-1")
+            known = [(token, NEVER)]
+            while len(token) > 1:
+                part = self.halves(token)[side]
+                known.append((part, self._latin[token]))
+                token = part
+            self._edges[side][rank] = known
+        return known
 
     def may_follow(self, left: int, right: int) -> bool:
-        known = self._adjacent.get((left, right))
+        """Whether merging the joined bytes of two tokens keeps them apart: no merge across the border
+        comes before both its parts are taken up. Of equal merges the leftmost comes first."""
+        known = self._adjacent.get(left << 32 | right)
+        if known is None:
+            known = True
+            for a, a_taken in self._edge(left, 1):
+                for b, b_taken in self._edge(right, 0):
+                    rank = self._latin.get(a + b, NEVER)
+                    if rank < a_taken and rank <= b_taken and rank != NEVER:
+                        known = False
+            self._adjacent[left << 32 | right] = known
+        return known
+
+    def _choices(self, piece: str) -> list[tuple[int, int]]:
+        """Length and rank of all tokens that a piece begins with, the longest first. Pieces whose
+        longest way through the automaton is the same share the answer."""
+        way = piece[:self._automaton.longest_prefix(piece)]
+        known = self._ways.get(way)
         if known is None:
-            known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._adjacent[left, right] = known
+            known = [(n, self._latin[way[:n]]) for n in range(len(way), 0, -1) if way[:n] in self._latin]
+            self._ways[way] = known
         return known
 
     def encode_piece(self, piece: str) -> tuple[int, ...]:
         """Tokens of one piece, given as the Latin-1 characters of its bytes."""
-        ranks, longest, adjacent = self._latin, self._automaton.longest_prefix, self._adjacent
-        whole = ranks.get(piece)
+        whole = self._latin.get(piece)
         if whole is not None:
             return (whole,)
+        adjacent, longest, n = self._adjacent.get, self._longest, len(piece)
         ids: list[int] = []
-        starts: list[int] = []
+        tried: list[tuple[int, Iterator[tuple[int, int]]]] = []
         dead: set[int] = set()  # positions from which no tokens lead to the end
-        at, size, n = 0, longest(piece[:self._longest]), len(piece)
+        at, choices = 0, iter(self._choices(piece[:longest]))
         while at < n:
-            while size:
-                rank = ranks.get(piece[at:at + size])
-                if rank is not None and at + size not in dead and (
-                        not ids or adjacent.get((ids[-1], rank)) or self.may_follow(ids[-1], rank)):
-                    break
-                size -= 1
-            if size:
+            last = ids[-1] if ids else None
+            for size, rank in choices:
+                if at + size in dead:
+                    continue
+                if last is not None:
+                    fits = adjacent(last << 32 | rank)
+                    if not (self.may_follow(last, rank) if fits is None else fits):
+                        continue
                 ids.append(rank)
-                starts.append(at)
+                tried.append((at, choices))
                 at += size
-                size = longest(piece[at:at + self._longest])
-            elif ids:
+                choices = iter(self._choices(piece[at:at + longest]) if at < n else ())
+                break
+            else:
                 # Only one token can end a valid encoding here, so no other way leads on from it.
+                if not ids:
+                    raise ValueError("the vocabulary has no tokens for these bytes")
                 dead.add(at)
                 ids.pop()
-                size = at - starts[-1] - 1
-                at = starts.pop()
-            else:
-                raise ValueError("the vocabulary has no tokens for these bytes")
+                at, choices = tried.pop()
         return tuple(ids)
 
     def encode(self, text: str) -> list[int]:
@@ -141,7 +175,9 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None, id_col: str
         bpe = _shared(ranks.value, split_pattern)
         for batch in batches:
             for rows in _row_slices(batch):
-                ids = pa.array([bpe.encode(t or "") for t in rows.column(1).to_pylist()], pa.list_(pa.int32()))
+                found = [np.array(bpe.encode(t or ""), np.int32) for t in rows.column(1).to_pylist()]
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["id", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
@@ -161,7 +197,7 @@ def decode_documents(encoded: DataFrame, rank_path: str | None = None, id_col: s
         decimal = {rank: str(rank) for rank in bpe.tokens}
         for batch in batches:
             for rows in _row_slices(batch, 256):
-                ids = [x or [] for x in rows.column(1).to_pylist()]
+                ids = [x.values.to_numpy().tolist() if x.is_valid else [] for x in rows.column(1)]
                 decoded = [bpe.decode(x) for x in ids]
                 digests = [hashlib.sha256(",".join(map(decimal.__getitem__, x)).encode()).hexdigest() for x in ids]
                 columns = {"id": rows.column(0), "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
@@ -170,7 +206,7 @@ def decode_documents(encoded: DataFrame, rank_path: str | None = None, id_col: s
                 if "decoded" in keep:
                     columns["decoded"] = pa.array(decoded, pa.binary())
                 if "ids" in keep:
-                    columns["ids"] = pa.array(ids, pa.list_(pa.int32()))
+                    columns["ids"] = rows.column(1)
                 yield pa.RecordBatch.from_pydict(columns)
 
     kind = encoded.schema[id_col].dataType.simpleString()
