@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.tables import fresh_names, spread_join, written
@@ -135,6 +135,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     return both.where(shared >= least * (F.size("a") + F.size("b") - shared)).select("hub", "node")
 
 
+def _order(node: str, turn: int) -> Column:
+    """Another order of the texts in each round."""
+    return F.struct(F.xxhash64(F.col(node), F.lit(turn)), F.col(node).alias("node"))
+
+
 def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame | None:
     """Pairs of similar texts that connect all similar texts within the groups (band, node)."""
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -147,6 +152,8 @@ def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame | No
     links, turn = None, 0
     while True:
         near = members.select("band", "node").join(hubs, "band")
+        if turn:  # hubs that stand before a text in the order; the later ones are compared with it as a hub
+            near = near.where((F.col("hub") == F.col("node")) | (_order("hub", turn) < _order("node", turn)))
         found = written(_similar(near.where("hub != node").select("hub", "node").distinct(), texts, least), "near-links")
         links = found if links is None else links.unionByName(found)
         settled = near.join(found.withColumn("similar", F.lit(True)), ["hub", "node"], "left")
@@ -158,7 +165,7 @@ def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame | No
         if members.isEmpty():
             return links
         turn += 1
-        order = Window.partitionBy("band").orderBy(F.xxhash64("node", F.lit(turn)), "node")
+        order = Window.partitionBy("band").orderBy(_order("node", turn))
         hubs = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
                 .select("band", F.col("node").alias("hub")))
 
