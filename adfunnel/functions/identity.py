@@ -25,7 +25,7 @@ from adfunnel.schema import AGE_BANDS, DAY, UNKNOWN_AGE_BAND
 # first run that long, so an unanchored search finds exactly that run.
 _BIRTH_YEAR = r"[0-9]{6}([0-9]{4})"
 _GENDER_DIGIT = r"[0-9]{16}([0-9])"
-_WELL_FORMED = r"^[0-9]{17}[0-9X]$"
+_WELL_FORMED = r"^[0-9]{17}[0-9X]\z"
 
 
 def as_of_year_column(as_of_year: int | None) -> Column:

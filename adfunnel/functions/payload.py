@@ -7,8 +7,9 @@ an array, single quotes, truncated text) gives NULL.
 
 The payload is parsed once per row with `from_json` into a struct of only the keys
 asked for, so long unused values (traces, tags) are skipped by the tokenizer rather
-than copied. Jackson reports malformed text through the corrupt-record column; a
-trailing-text check covers what Jackson would silently ignore after the object.
+than copied. A parser stops at the end of a value and ignores what follows it, so the
+text is read as the first element of an array whose second one is a mark of our own:
+anything between the object and the mark breaks or lengthens the array.
 """
 
 from __future__ import annotations
@@ -19,12 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
+_MARK = "__end"
 
 # Strict JSON: everything Jackson can relax is switched off.
 _STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
@@ -34,27 +34,24 @@ _STRICT_JSON = {
     "allowUnquotedControlChars": "false",
 }
 
-# JSON white space, which may follow the closing brace of the object.
-_JSON_SPACE = " \t\r\n"
-
 
 def parse_payload(exts: Column | str, keys: Sequence[str]) -> Column:
-    """Parse `exts` once into a struct with one string field per key plus a corrupt-record field."""
-    fields = [T.StructField(k, T.StringType()) for k in keys] + [T.StructField(_CORRUPT, T.StringType())]
+    """Parse `exts` once into an array: a struct with one string field per key, and the end mark."""
+    fields = [T.StructField(k, T.StringType()) for k in [*keys, _MARK]]
     col = F.col(exts) if isinstance(exts, str) else exts
-    return F.from_json(col, T.StructType(fields), _STRICT_JSON)
+    marked = F.concat(F.lit("["), col, F.lit(f',{{"{_MARK}":"1"}}]'))
+    return F.from_json(marked, T.ArrayType(T.StructType(fields)), _STRICT_JSON)
 
 
-def _valid(parsed: Column, exts: Column) -> Column:
-    ends_as_object = F.btrim(exts, F.lit(_JSON_SPACE)).endswith("}")
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull() & ends_as_object
+def _valid(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & (F.get(parsed, F.lit(1))[_MARK] == "1"), F.lit(False))
 
 
 def payload_is_object(exts: Column | str = "exts") -> Column:
     """True when `exts` is exactly one strict JSON object (`{}` included); false otherwise, NULL never."""
     col = F.col(exts) if isinstance(exts, str) else exts
-    parsed = parse_payload(col, [])
-    return F.coalesce(_valid(parsed, col), F.lit(False))
+    return _valid(parse_payload(col, []))
 
 
 def payload_columns(df: DataFrame, keys: Sequence[str], exts: str = "exts",
@@ -64,6 +61,6 @@ def payload_columns(df: DataFrame, keys: Sequence[str], exts: str = "exts",
     tmp, ok = "__payload", "__payload_ok"
     col = F.col(exts)
     # The validity flag is its own column so it is evaluated once per row, not once per key.
-    out = df.withColumn(tmp, parse_payload(col, keys)).withColumn(ok, _valid(F.col(tmp), col))
-    out = out.withColumns({names.get(k, k): F.when(F.col(ok), F.col(tmp)[k]) for k in keys})
+    out = df.withColumn(tmp, parse_payload(col, keys)).withColumn(ok, _valid(F.col(tmp)))
+    out = out.withColumns({names.get(k, k): F.when(F.col(ok), F.get(F.col(tmp), F.lit(0))[k]) for k in keys})
     return out.drop(tmp, ok)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.schema import DAY
 
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def top_per_day(counts: DataFrame, k: int, order: list) -> DataFrame:
@@ -70,8 +70,8 @@ def geo_grid_density(customer: DataFrame) -> DataFrame:
     """Target rows and devices per one-degree cell of the payload's longitude and latitude."""
     ok = F.col("longitude").rlike(_PLAIN_DECIMAL) & F.col("latitude").rlike(_PLAIN_DECIMAL)
     cells = customer.where(ok).select(
-        F.floor(F.col("longitude").cast("double")).cast("int").alias("lon_cell"),
-        F.floor(F.col("latitude").cast("double")).cast("int").alias("lat_cell"),
+        F.floor(F.col("longitude").cast("double")).try_cast("int").alias("lon_cell"),
+        F.floor(F.col("latitude").cast("double")).try_cast("int").alias("lat_cell"),
         "device_num")
     return (cells.groupBy("lon_cell", "lat_cell")
             .agg(F.count(F.lit(1)).alias("target_rows"), F.count_distinct("device_num").alias("devices")))

@@ -24,7 +24,7 @@ def identity_edges(log: DataFrame) -> DataFrame:
     """Distinct undirected edges (src < dst) between device nodes and identity/account nodes."""
     rows = log.where(F.col("release_status").isin(STAGE_CUSTOMER, STAGE_REGISTER)
                      & F.col("device_num").isNotNull() & (F.col("device_num") != "")
-                     & ~F.col("device_num").rlike("^0+$"))
+                     & ~F.col("device_num").rlike(r"^0+\z"))
     rows = payload_columns(rows.select("release_status", "device_num", "exts"), ["idcard", REGISTER_PAYLOAD_KEY])
     other = (F.when(F.col("release_status") == STAGE_CUSTOMER, F.concat(F.lit("i:"), F.col("idcard")))
              .otherwise(F.concat(F.lit("u:"), F.col(REGISTER_PAYLOAD_KEY))))

@@ -26,7 +26,9 @@ def stage_code_validation(log: DataFrame) -> DataFrame:
 
 def duplicate_events(log: DataFrame) -> DataFrame:
     """Per day: rows, distinct rows (all nine columns, NULL equal to NULL) and surplus copies."""
-    copies = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    # A digest stands for the row, so that long payloads aren't shuffled. JSON writes NULL apart from ''.
+    row = F.to_json(F.struct(*LOG_COLUMNS), {"ignoreNullFields": "false"})
+    copies = log.select(DAY, F.sha2(row, 256).alias("row")).groupBy(DAY, "row").agg(F.count(F.lit(1)).alias("n"))
     per_day = copies.groupBy(DAY).agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_day.select(DAY, "rows", "distinct_rows",
                           (F.col("rows") - F.col("distinct_rows")).alias("extra_copies"))

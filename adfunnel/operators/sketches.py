@@ -2,16 +2,14 @@
 
 * reach: HyperLogLog++ (`approx_count_distinct`);
 * frequency quantiles: Greenwald-Khanna summaries (`percentile_approx`);
-* heavy hitters: Misra-Gries summaries built per partition in one pass and merged by
-  adding counters, so a device's estimate is low by at most N / (k + 1);
+* heavy hitters: `approx_top_k` summaries of a fixed number of devices per day;
 * funnel volumes from a session sample chosen by a seeded hash of the session id.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,56 +32,21 @@ def approx_frequency_quantiles(exposure: DataFrame, accuracy: int = 10_000) -> D
                       F.col("q")[1].cast("long").alias("p90"), F.col("q")[2].cast("long").alias("p99"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary per day; also emits the day's row total (device NULL)."""
-
-    def prune(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values([DAY, "c"], ascending=[True, False], kind="mergesort")
-        pos = summary.groupby(DAY, sort=False).cumcount()
-        kth = summary.loc[pos == counters].set_index(DAY)["c"]
-        if kth.empty:
-            return summary
-        summary["c"] = summary["c"] - summary[DAY].map(kth).fillna(0).astype("int64")
-        return summary.loc[summary["c"] > 0]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.DataFrame({DAY: pd.Series(dtype="object"), "device_num": pd.Series(dtype="object"),
-                                "c": pd.Series(dtype="int64")})
-        totals: dict[str, int] = {}
-        for batch in batches:
-            if batch.empty:
-                continue
-            for day, n in batch[DAY].value_counts().items():
-                totals[day] = totals.get(day, 0) + int(n)
-            counts = batch.groupby([DAY, "device_num"], sort=False).size().rename("c").reset_index()
-            merged = pd.concat([summary, counts], ignore_index=True)
-            summary = prune(merged.groupby([DAY, "device_num"], sort=False)["c"].sum().reset_index())
-        summary = summary.assign(total=0)
-        day_rows = pd.DataFrame({DAY: list(totals), "device_num": None, "c": 0, "total": list(totals.values())})
-        yield pd.concat([summary, day_rows], ignore_index=True).astype({"c": "int64", "total": "int64"})
-
-    return run
-
-
-def approx_top_devices(log: DataFrame, share: float = 0.01, counters: int = 2000) -> DataFrame:
+def approx_top_devices(log: DataFrame, share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Devices holding at least `share` of a day's rows with a device, found in one pass.
 
-    Each partition keeps at most `counters` counters per day. Summed over partitions the
-    estimate is low by at most N / (counters + 1) (N = the day's rows with a device), so
-    reporting estimates of at least 0.75 x share x N finds every device at `share` and
-    none below half of it, as long as 1 / (counters + 1) < share / 4.
+    Every day keeps a summary of `counters` frequent devices. Devices are reported from 0.75 x `share` on,
+    so that none at `share` is missed for an estimate that is a little low; at most 1 / (0.5 x `share`)
+    devices can hold half of `share`, so as many are asked for.
     """
     if 1.0 / (counters + 1) >= share / 4:
         raise ValueError("counters too few for the requested share")
-    rows = log.where(F.col("device_num").isNotNull()).select(DAY, "device_num")
-    summaries = rows.mapInPandas(_misra_gries(counters),
-                                 "bdp_day string, device_num string, c long, total long")
-    merged = summaries.groupBy(DAY, "device_num").agg(F.sum("c").alias("c"), F.sum("total").alias("total"))
-    totals = merged.where(F.col("device_num").isNull()).select(DAY, F.col("total").alias("day_rows"))
-    candidates = merged.where(F.col("device_num").isNotNull()).select(DAY, "device_num", "c")
-    return (candidates.join(totals, DAY)
-            .where(F.col("c") >= F.lit(0.75 * share) * F.col("day_rows"))
-            .select(DAY, "device_num", F.col("c").alias("est_rows")))
+    most = math.ceil(2 / share)
+    days = log.where(F.col("device_num").isNotNull()).groupBy(DAY).agg(
+        F.expr(f"approx_top_k(device_num, {most}, {counters})").alias("top"), F.count("*").alias("day_rows"))
+    return (days.select(DAY, "day_rows", F.explode("top").alias("top"))
+            .where(F.col("top.count") >= F.lit(0.75 * share) * F.col("day_rows"))
+            .select(DAY, F.col("top.item").alias("device_num"), F.col("top.count").alias("est_rows")))
 
 
 def session_in_sample(rate: float, seed: int) -> F.Column:
@@ -110,9 +73,6 @@ def sampled_funnel_estimate(log: DataFrame, sessions: int, sampled_sessions: int
 
 def sample_sizes(log: DataFrame, rate: float = 0.01, seed: int = 17) -> tuple[int, int]:
     """Distinct non-null session ids in the log and in the hash sample (one aggregation)."""
-    sessions = log.where(F.col("release_session").isNotNull()).select("release_session")
-    row = sessions.agg(
-        F.count_distinct("release_session").alias("all"),
-        F.count_distinct(F.when(session_in_sample(rate, seed), F.col("release_session"))).alias("sampled"),
-    ).first()
+    sessions = log.where(F.col("release_session").isNotNull()).select("release_session").distinct()
+    row = sessions.agg(F.count("*").alias("all"), F.count_if(session_in_sample(rate, seed)).alias("sampled")).first()
     return int(row["all"]), int(row["sampled"])

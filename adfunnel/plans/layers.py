@@ -11,6 +11,7 @@ Ages are computed as of `as_of_year`, by default the year of each row's landing
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -181,23 +182,23 @@ def table_day_counts(wh: Warehouse, tables: Sequence[str], days: DayRange | None
     return out
 
 
-def _run_key(days: DayRange | None, as_of_year: int | None) -> str:
+def _run_key(run_id: str, days: DayRange | None, as_of_year: int | None) -> str:
     span = "all" if days is None else f"{days.begin}..{days.end}"
-    return f"backfill|{span}|as_of={as_of_year}"
+    return f"backfill|{run_id}|{span}|as_of={as_of_year}"
 
 
 def run_backfill(spark: SparkSession, tables_dir: str, wh: Warehouse, days: DayRange | None,
                  as_of_year: int | None = None, tables: Sequence[str] = ALL_TABLES,
-                 after_table: Callable[[str], None] | None = None, log: DataFrame | None = None) -> None:
+                 after_table: Callable[[str], None] | None = None, log: DataFrame | None = None,
+                 run_id: str | None = None) -> None:
     """Write the detail tables, then the marts, recording each finished table in the ledger.
 
     `log`, when given, replaces the log in `tables_dir` as the source of the detail tables.
-    A run started with the same arguments after a stop skips the tables the stopped run
-    finished; once every table is done the run is marked complete, so the next run
-    with those arguments rebuilds everything again (which changes nothing when the
-    inputs have not changed, since each table write replaces whole days).
+    Without `run_id` everything is rebuilt from the input as it is now. A run that names the
+    `run_id` of a stopped run resumes it: tables that it finished are skipped, so the input must
+    not have changed since. Once every table is done, the id starts afresh.
     """
-    key = _run_key(days, as_of_year)
+    key = _run_key(run_id or uuid.uuid4().hex, days, as_of_year)
     done = _open_steps(wh, key)
 
     def build(table: str) -> str:

@@ -131,5 +131,5 @@ def mart_invariant_check(spark: SparkSession, tables_dir: str, warehouse: str |
     rows = mart_checks(wh).collect()
     broken = [(r.check_name, r[DAY]) for r in rows if not r.ok]
     if broken:
-        raise MartCheckFailed(f"mart laws broken: {broken[:20]}")
+        raise MartCheckFailed(f"mart laws broken: {broken}")
     return spark.createDataFrame(rows, CHECK_SCHEMA)

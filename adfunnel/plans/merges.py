@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adfunnel.operators import detail
 from adfunnel.plans.layers import (
-    DETAIL_TABLES, MART_TABLES, build_mart, detail_rows_of, open_warehouse, table_day_counts,
+    DETAIL_TABLES, MART_TABLES, build_mart, load_detail, open_warehouse, table_day_counts,
 )
 from adfunnel.schema import DAY, DW_CUSTOMER_SCHEMA
 from adfunnel.sources.days import DaySet, optional_range
@@ -31,8 +31,8 @@ def upsert_customer_rows(wh: Warehouse, incoming: DataFrame) -> DataFrame:
 
     A new row replaces every stored row with its key, on whatever day that row landed;
     among new rows of one key the latest `ct` wins (ties broken by a hash of the row).
-    Rows without a session have no key and are appended as they are. Returns the
-    touched days.
+    Rows without a session have no key; they are added unless an equal row is stored. Days
+    that lose all their rows are emptied. Returns the whole table.
     """
     table = "dw_customer"
     existing = wh.read(table)
@@ -47,10 +47,14 @@ def upsert_customer_rows(wh: Warehouse, incoming: DataFrame) -> DataFrame:
     keyed = (candidates.where(F.col("release_session").isNotNull())
              .withColumn("_rank", F.row_number().over(order))
              .where(F.col("_rank") == 1).drop("_rank"))
+    # Stored rows without a session stay; of the new ones only those that aren't stored yet are added.
     unkeyed = candidates.where(F.col("release_session").isNull())
-    merged = keyed.unionByName(unkeyed).drop("_new")
+    known = unkeyed.where("_new = 0").drop("_new")
+    fresh = unkeyed.where("_new = 1").drop("_new").exceptAll(known)
+    # Written to the checkpoint folder first: the write replaces the very days it reads.
+    merged = keyed.drop("_new").unionByName(known).unionByName(fresh).checkpoint()
+    still = _days_of(merged)
     wh.write(merged, table, days)
-    still = _days_of(wh.read(table, days))
     wh.clear_days(table, [d for d in days.days() if d not in still.members])
     return wh.read(table)
 
@@ -66,21 +70,16 @@ def dw_customer_upsert(spark: SparkSession, tables_dir: str, warehouse: str | Wa
 
 def merge_late_rows(spark: SparkSession, tables_dir: str, wh: Warehouse, late_log: DataFrame,
                     as_of_year: int | None = None) -> DaySet:
-    """Add rows that landed after their day was processed, refreshing only the affected days.
+    """Refresh the days that late rows belong to, after the log in `tables_dir` has received them.
 
-    The detail rows of the late log are appended to the stored rows of their landing
-    days, and every mart is rebuilt for those days only. Returns the refreshed days.
+    Every table is rebuilt for the landing days found in `late_log` and for no others, from the log
+    itself, so merging the same rows again changes nothing. Returns the refreshed days.
     """
     days = _days_of(late_log)
     if not days.members:
         return days
     for table in DETAIL_TABLES:
-        schema = wh.schema(table)
-        stored = wh.read(table, days)
-        added = detail_rows_of(late_log.where(days.contains()), table, as_of_year)
-        # Written to the checkpoint folder first: the write replaces the very days it reads.
-        combined = stored.select(*schema.fieldNames()).unionByName(added.select(*schema.fieldNames())).checkpoint()
-        wh.write(combined, table, days)
+        load_detail(spark, tables_dir, wh, table, days, as_of_year)
     for table in MART_TABLES:
         build_mart(spark, tables_dir, wh, table, days)
     return days

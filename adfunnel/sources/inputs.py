@@ -7,7 +7,6 @@ Every reader declares its schema instead of inferring it, so `bdp_day` stays a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adfunnel.schema import AGE_RANGE_CODES_SCHEMA, LOG_SCHEMA, STATUS_CODES_SCHEMA, USERS_SCHEMA
 from adfunnel.sources.days import DayRange, restrict
@@ -41,19 +40,3 @@ def read_status_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_age_range_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(AGE_RANGE_CODES_SCHEMA).parquet(input_path(tables_dir, AGE_RANGE_CODES))
 
-
-def spread_narrow_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's parallelism when a scan yields fewer partitions than that.
-
-    A table stored as one unsplittable file (a single Parquet row group) scans in one
-    task; CPU-heavy per-row work such as JSON parsing then runs single-threaded. Large
-    inputs already scan in many splits and are returned unchanged, so no shuffle is
-    added at scale. Streaming frames are returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= parallelism:
-        return df
-    # Hash rather than round-robin placement: it is deterministic without sorting the rows first.
-    return df.repartition(parallelism, F.xxhash64(*[F.col(c) for c in df.columns[:8]]))

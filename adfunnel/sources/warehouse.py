@@ -95,7 +95,7 @@ class Warehouse:
         self._schemas[table] = target
         out = restrict(df.select(*target.fieldNames()), days)
         if files_per_day is not None:
-            n_days = len(days.days()) if days is not None else 31
+            n_days = len(days.days()) if days is not None else out.select(DAY).distinct().count()
             salt = F.pmod(F.xxhash64(*[F.col(c) for c in target.fieldNames()]), F.lit(files_per_day))
             out = out.repartition(max(1, n_days * files_per_day), F.col(DAY), salt)
         else:

@@ -102,3 +102,12 @@ def test_day_ranges():
         with pytest.raises(ValueError):
             DayRange.of(begin, end)
     assert DaySet.of(["2025-05-02", "2025-05-01", "2025-05-02"]).days() == ["2025-05-01", "2025-05-02"]
+
+
+@pytest.mark.parametrize("text, valid", [
+    ('{"aid":"a1"}', True), (' {"aid":"a1"} \n', True), ("{}", True), ('{"aid":"a1"} junk}', False),
+    ('{"aid":"a1"}{"b":"2"}', False), ('{"aid":"a1"},{"x":"1"}', False), ('{"aid":"a1"}]{}', False),
+    ("null", False), ("", False), ("[]", False), (None, False), ("{'aid':'a1'}", False), ('{"aid":"a1"', False)])
+def test_nothing_may_follow_the_payload_object(spark, text, valid):
+    row = payload_columns(spark.createDataFrame([(text,)], "exts string"), ["aid"]).withColumn("ok", payload_is_object("exts")).first()
+    assert row.ok is valid and row.aid == ("a1" if valid and "aid" in text else None)

@@ -90,4 +90,4 @@ def test_watermarked_windows_never_exceed_the_counts(spark, landed):
     got = spark.read.parquet(out)
     assert got.groupBy("window_start", "sources").count().where("count > 1").count() == 0
     want = landed["log"].where((F.col("release_status") == "03") & F.col("ct").isNotNull()).count()
-    assert got.agg(F.sum("exposures")).first()[0] or 0 <= want
+    assert 0 < got.agg(F.sum("exposures")).first()[0] <= want

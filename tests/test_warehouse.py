@@ -105,17 +105,17 @@ def test_restart_skips_finished_tables_and_matches_a_clean_run(spark, tables, mo
 
     monkeypatch.setattr(layers, "build_mart", failing_build)
     with pytest.raises(RuntimeError):
-        layers.run_backfill(spark, tables, wh, days)
+        layers.run_backfill(spark, tables, wh, days, run_id="may")
     monkeypatch.setattr(layers, "build_mart", real_build)
     written = []
-    layers.run_backfill(spark, tables, wh, days, after_table=written.append)
+    layers.run_backfill(spark, tables, wh, days, after_table=written.append, run_id="may")
     assert written == ["dm_click_cube"]
     clean = Warehouse.fresh(spark, "test-clean")
     layers.run_backfill(spark, tables, clean, days)
     report = lambda w: sorted(map(tuple, layers.table_day_counts(w, layers.ALL_TABLES, days).collect()))
     assert report(wh) == report(clean)
     again = []
-    layers.run_backfill(spark, tables, wh, days, after_table=again.append)
+    layers.run_backfill(spark, tables, wh, days, after_table=again.append, run_id="may")
     assert sorted(again) == sorted(layers.ALL_TABLES) and report(wh) == report(clean)
 
 
@@ -151,3 +151,28 @@ def test_late_rows_merge_equals_a_full_rebuild(spark, tables):
     layers.run_backfill(spark, tables, full, None)
     report = lambda w: sorted(map(tuple, merges.late_row_report(w).collect()))
     assert report(wh) == report(full)
+
+
+def test_a_run_without_an_id_reads_the_log_as_it_is_now(spark, tables, monkeypatch):
+    days = DayRange.of("2025-05-01", "2025-05-02")
+    wh = Warehouse.fresh(spark, "test-rebuild")
+    log = read_session_log(spark, tables)
+    monkeypatch.setattr(layers, "build_mart", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError):
+        layers.run_backfill(spark, tables, wh, days, log=log.where("release_status != '03'"))
+    monkeypatch.undo()
+    layers.run_backfill(spark, tables, wh, days)
+    assert counts(wh.read("dw_exposure")) == counts(detail.dw_exposure(read_session_log(spark, tables, days)))
+
+
+def test_upsert_empties_days_that_lose_their_rows_and_adds_nothing_twice(spark, tables):
+    wh = Warehouse.fresh(spark, "test-moved")
+    rows = detail.dw_customer(read_session_log(spark, tables))
+    one = rows.limit(1)
+    moved = one.withColumn("release_session", F.lit("s1")).withColumn("bdp_day", F.lit("2025-05-03"))
+    other = one.withColumn("release_session", F.lit(None).cast("string")).withColumn("bdp_day", F.lit("2025-05-09"))
+    wh.write(moved.unionByName(other), "dw_customer")
+    again = moved.withColumn("bdp_day", F.lit("2025-05-04")).unionByName(other)
+    for _ in range(2):
+        merges.upsert_customer_rows(wh, again)
+        assert counts(wh.read("dw_customer")) == {"2025-05-04": 1, "2025-05-09": 1}
