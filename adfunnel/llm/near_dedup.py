@@ -5,9 +5,9 @@ into which darts fall at places that only its hash decides. Each dart belongs to
 signature, and the earliest dart of a coordinate stays. Two texts share it as often as their weighted
 Jaccard similarity says, and the work hardly depends on the number of elements.
 
-Signatures are cut into bands. In each group of texts with an equal band, texts are compared with a few
-hubs and not with one another; those that no hub resembles go on to the next round with other hubs,
-until none are left. Comparisons are exact, on the elements themselves.
+Signatures are cut into bands. In each group of texts with an equal band, all texts are compared with one
+of them, the hub. Those that resemble it are in one class and need no comparison with one another; only
+the others are compared with the rest of the group. Comparisons are exact, on the elements themselves.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.tables import fresh_names, spread_join, written
@@ -27,8 +27,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 8
-#: Hubs that a group of texts is compared with in each round after the first.
-HUBS = 64
+#: Texts of one hub that a task compares with others. Larger groups are dealt over several tasks.
+GROUP_ROWS = 256
 
 _ODD = np.uint64(0xD1B54A32D192ED03)
 _RANK_BITS = 40
@@ -127,20 +127,45 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["id", "text_key", "text_check", "bands", "elements"])
 
 
-def _similar(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """Pairs (hub, node) of texts whose weighted Jaccard similarity is at least `least`."""
+def _alike(size: Column, edits: Column, least: float) -> Column:
+    """Whether two texts of `size` elements together, `edits` of them in one text only, are similar."""
+    return size - edits >= least * (size + edits)
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Pairs (hub, node) with the elements that only one of the two has, and whether they are similar."""
     both = (pairs.join(texts.select(F.col("node"), F.col("elements").alias("a")), "node")
             .join(texts.select(F.col("node").alias("hub"), F.col("elements").alias("b")), "hub"))
-    shared = F.size(F.array_intersect("a", "b"))
-    return both.where(shared >= least * (F.size("a") + F.size("b") - shared)).select("hub", "node")
+    edited = both.select("hub", "node", F.size("a").alias("size"), (F.size("a") + F.size("b")).alias("total"),
+                         F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("edits"))
+    return edited.select("hub", "node", "size", "edits",
+                         _alike(F.col("total"), F.size("edits"), least).alias("similar"))
 
 
-def _order(node: str, turn: int) -> Column:
-    """Another order of the texts in each round."""
-    return F.struct(F.xxhash64(F.col(node), F.lit(turn)), F.col(node).alias("node"))
+def _links_beside_hubs(compared: DataFrame, least: float) -> DataFrame:
+    """Similar pairs of texts with the same hub, of which one at least does not resemble the hub.
 
-
-def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame | None:
+    Two texts differ in just those elements in which one of them, but not both, differs from the hub. So
+    their short lists of edits give the exact similarity. Texts beside a hub are dealt over as many
+    tasks as its group needs.
+    """
+    groups = (compared.groupBy("hub").agg(F.count("*").alias("n"), F.count_if(~F.col("similar")).alias("others"))
+              .where("n > 1 and others > 0")
+              .select("hub", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("splits")))
+    rows = compared.join(groups, "hub").withColumn("edited", F.size("edits"))
+    others = (rows.where("not similar").withColumn("split", F.pmod(F.xxhash64("node"), F.col("splits")).cast("int"))
+              .select(*(F.col(c).alias(f"other_{c}") for c in ("hub", "split", "node", "size", "edited", "edits"))))
+    rows = rows.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
+    size = F.col("size") + F.col("other_size")
+    edits = F.col("edited") + F.col("other_edited") - 2 * F.size(F.array_intersect("edits", "other_edits"))
+    pairs = others.join(rows, (F.col("other_hub") == F.col("hub")) & (F.col("other_split") == F.col("split"))
+                        & (F.col("similar") | (F.col("other_node") < F.col("node")))
+                        & _alike(size, F.abs(F.col("edited") - F.col("other_edited")), least)
+                        & _alike(size, edits, least))
+    return pairs.select(F.col("other_node").alias("hub"), "node")
+
+
+def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Pairs of similar texts that connect all similar texts within the groups (band, node)."""
     sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = written(members.join(sizes, "band"), "near-groups")
@@ -149,25 +174,9 @@ def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame | No
     hubs = (members.join(weight, "node").groupBy("band")
             .agg(F.max(F.struct("weight", -F.col("node"))).alias("top"))
             .select("band", (-F.col("top.col2")).alias("hub")))
-    links, turn = None, 0
-    while True:
-        near = members.select("band", "node").join(hubs, "band")
-        if turn:  # hubs that stand before a text in the order; the later ones are compared with it as a hub
-            near = near.where((F.col("hub") == F.col("node")) | (_order("hub", turn) < _order("node", turn)))
-        found = written(_similar(near.where("hub != node").select("hub", "node").distinct(), texts, least), "near-links")
-        links = found if links is None else links.unionByName(found)
-        settled = near.join(found.withColumn("similar", F.lit(True)), ["hub", "node"], "left")
-        left = (settled.groupBy("band", "node")
-                .agg(F.max((F.col("hub") == F.col("node")) | F.col("similar").isNotNull()).alias("done"))
-                .where("not done").select("band", "node"))
-        several = left.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        members = written(left.join(several, "band"), "near-groups")
-        if members.isEmpty():
-            return links
-        turn += 1
-        order = Window.partitionBy("band").orderBy(_order("node", turn))
-        hubs = (members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= HUBS)
-                .select("band", F.col("node").alias("hub")))
+    pairs = members.join(hubs, "band").where("hub != node").select("hub", "node").distinct()
+    compared = written(_compared(pairs, texts, least), "near-pairs")
+    return compared.where("similar").select("hub", "node").unionByName(_links_beside_hubs(compared, least))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

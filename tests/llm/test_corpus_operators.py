@@ -63,6 +63,28 @@ def test_near_duplicates(docs):
     assert all(classes[i] == i for i in range(3, 12))
 
 
+def test_near_duplicates_of_edited_copies_equal_all_comparisons(spark):
+    """Copies of copies, of which many resemble another copy but not the original."""
+    texts = [text(200)]
+    for i in range(150):
+        words = texts[RNG.randrange(len(texts)) if i % 3 else 0].split()
+        for _ in range(RNG.randint(1, 12)):
+            words[RNG.randrange(len(words))] = "new" + RNG.choice(WORDS)
+        texts.append(" ".join(words))
+    sets = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    classes = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            shared = (a & b).total()
+            if shared >= 0.8 * (a.total() + b.total() - shared) and classes[i] != classes[j]:
+                low, high = sorted((classes[i], classes[j]))
+                classes = [low if c == high else c for c in classes]
+    assert len(set(classes)) > 5
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == classes
+
+
 def test_darts_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     elements, a = rng.integers(0, 2 ** 63, 80).astype(np.uint64), rng.uniform(0.3, 3, 80)
