@@ -15,6 +15,9 @@ from adfunnel.schema import DAY, DEVICE_KEY
 
 _CUSTOMER_FIELDS = ["idcard", "age", "age_range", "gender", "aid", "area_code", "ct"]
 
+#: Stage rows of one device key that a task pairs with customer rows.
+ROWS_PER_TASK = 10_000
+
 
 def keyed(df: DataFrame) -> DataFrame:
     """Rows whose device key is complete; a NULL key column never pairs."""
@@ -24,19 +27,32 @@ def keyed(df: DataFrame) -> DataFrame:
     return df.where(cond)
 
 
+def _paired(stages: DataFrame, customers: DataFrame, spread_by: str) -> DataFrame:
+    """All pairs of one device key. Stage rows of a frequent key are dealt over several tasks by
+    `spread_by`, and the key's customer rows go to each of them."""
+    frequent = (stages.groupBy(DEVICE_KEY).agg(F.ceil(F.count(F.lit(1)) / ROWS_PER_TASK).cast("int").alias("splits"))
+                .where("splits > 1"))
+    splits = F.coalesce("splits", F.lit(1))
+    dealt = (stages.join(frequent, DEVICE_KEY, "left")
+             .withColumn("split", F.pmod(F.xxhash64(spread_by), splits).cast("int")).drop("splits"))
+    repeated = (customers.join(frequent, DEVICE_KEY, "left")
+                .withColumn("split", F.explode(F.sequence(F.lit(0), splits - 1))).drop("splits"))
+    return dealt.join(repeated, [*DEVICE_KEY, "split"])
+
+
 def join_exposure_customer(exposure: DataFrame, profile: DataFrame) -> DataFrame:
     """Every (exposure, customer row) pair of a device key, many to many."""
     left = keyed(exposure).select(*DEVICE_KEY, "release_session", "release_status")
     right = keyed(profile).select(*DEVICE_KEY, *_CUSTOMER_FIELDS)
-    return left.join(right, DEVICE_KEY, "inner").select(
+    return _paired(left, right, "release_session").select(
         *DEVICE_KEY, "release_session", "release_status", *_CUSTOMER_FIELDS)
 
 
 def join_click_customer(click: DataFrame, profile: DataFrame) -> DataFrame:
     """Every (click, customer row) pair of a device key; the click contributes only its key."""
-    left = keyed(click).select(*DEVICE_KEY)
+    left = keyed(click).select(*DEVICE_KEY, "release_session")
     right = keyed(profile).select(*DEVICE_KEY, *_CUSTOMER_FIELDS)
-    return left.join(right, DEVICE_KEY, "inner").select(*DEVICE_KEY, *_CUSTOMER_FIELDS)
+    return _paired(left, right, "release_session").select(*DEVICE_KEY, *_CUSTOMER_FIELDS)
 
 
 def join_register_user(register: DataFrame, users: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.identity import age_band
-from adfunnel.operators import accounts, audience, detail, funnel, quality
+from adfunnel.operators import accounts, attribution, audience, detail, funnel, quality
 from adfunnel.schema import DAY
 from adfunnel.sources.days import optional_range
 from adfunnel.sources.inputs import read_session_log, read_users
@@ -171,3 +171,19 @@ def new_users_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_account_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices that registered two or more distinct accounts."""
     return accounts.device_account_links(_registrations(spark, tables_dir))
+
+
+# ------------------------------------------------------------ attribution
+def session_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per ad and day whose click was followed by a registration."""
+    return attribution.session_attribution(_log(spark, tables_dir))
+
+
+def registration_touch_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations credited to the device's exposures and clicks of the seven days before."""
+    return attribution.registration_touch_credit(_log(spark, tables_dir))
+
+
+def media_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily spend on won bids by source and channel, with cost per click and registration."""
+    return attribution.media_cost_report(_log(spark, tables_dir))

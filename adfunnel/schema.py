@@ -31,6 +31,7 @@ STAGE_NAMES = {
 }
 VALID_STAGES = list(STAGE_NAMES)
 STAGE_CUSTOMER = "01"
+STAGE_BID = "02"
 STAGE_EXPOSURE = "03"
 STAGE_CLICK = "04"
 STAGE_REGISTER = "06"

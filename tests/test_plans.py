@@ -6,7 +6,8 @@ import io
 import pytest
 
 from adfunnel.plans import layers, lookups, reports
-from adfunnel.operators import detail, marts
+from adfunnel.operators import detail, joins, marts
+from adfunnel.schema import DEVICE_KEY
 from adfunnel.sources.inputs import read_session_log, read_users
 
 from tests.conftest import data_dir
@@ -63,3 +64,18 @@ def test_payload_is_parsed_once_per_row(spark, log):
 def test_top_k_reports_limit_before_the_shuffle(spark):
     text = plan_of(reports.hot_device_report(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in text
+
+
+def test_a_frequent_device_is_paired_in_several_tasks(spark, log, monkeypatch):
+    profile = detail.customer_profile(detail.dw_customer(log))
+    exposure = detail.dw_exposure(log)
+    whole = joins.join_exposure_customer(exposure, profile)
+    want = sorted(map(tuple, whole.collect()), key=repr)
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    split = joins.join_exposure_customer(exposure, profile)
+    assert sorted(map(tuple, split.collect()), key=repr) == want
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 1)
+    frequent = exposure.where("device_num = '000000000000000'")
+    rows = joins._paired(joins.keyed(frequent).select(*DEVICE_KEY, "release_session"),
+                         joins.keyed(profile).select(*DEVICE_KEY), "release_session")
+    assert rows.select("split").distinct().count() > 1

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adfunnel.operators import detail
-from adfunnel.plans import layers, maintenance, merges
+from adfunnel.plans import differences, layers, maintenance, merges
 from adfunnel.schema import DW_STAGE_SCHEMA
 from adfunnel.sources.days import DayRange
 from adfunnel.sources.inputs import read_session_log
@@ -176,3 +176,18 @@ def test_upsert_empties_days_that_lose_their_rows_and_adds_nothing_twice(spark,
     for _ in range(2):
         merges.upsert_customer_rows(wh, again)
         assert counts(wh.read("dw_customer")) == {"2025-05-04": 1, "2025-05-09": 1}
+
+
+def test_differences_between_two_builds_of_the_marts(spark, tables):
+    days = DayRange.of("2025-05-01", "2025-05-04")
+    log = read_session_log(spark, tables, days)
+    old, new = Warehouse.fresh(spark, "test-old"), Warehouse.fresh(spark, "test-new")
+    layers.run_backfill(spark, tables, old, days, log=log)
+    layers.run_backfill(spark, tables, new, days, log=log.where("bdp_day != '2025-05-02' or release_status != '01'"))
+    found = differences.mart_day_diff(old, new).collect()
+    assert {r.bdp_day for r in found} == {"2025-05-02"} and all(r.new_value is None for r in found)
+    lost = sum(r.old_value for r in found if (r.mart, r.measure) == ("dm_customer_sources", "total_count"))
+    assert lost == log.where("bdp_day = '2025-05-02' and release_status = '01'").count()
+    swapped = differences.mart_day_diff(new, old).select("mart", "measure", "old_value", "new_value").collect()
+    assert sorted((r.mart, r.measure, r.new_value) for r in swapped) == sorted((r.mart, r.measure, r.old_value) for r in found)
+    assert differences.mart_day_diff(old, old).isEmpty()
