@@ -1,8 +1,9 @@
-"""Benchmark decontamination: rare seeds find candidate passages, alignment scores them.
+"""Benchmark decontamination: seeds find candidate passages, alignment scores them.
 
-Every test item is cut into sequences of a few words. Those that are rare in the corpus are seeds: a
-text that has one is compared with the item around that place by Smith-Waterman alignment of words, so
-that copies with changed, added or missing words are found as well.
+Every sequence of a few words of a test item is a seed: a text that has one is compared with the item
+around that place by Smith-Waterman alignment of words, so that copies with changed, added or missing
+words are found as well. Common seeds count too, as edits may leave no others; places with too few words
+in common for the least score are passed over before the alignment.
 """
 
 from __future__ import annotations
@@ -48,9 +49,6 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(ids, words, seeds[order], item[order], at[order])
 
-    def only(self, kept: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.seeds[kept], self.seed_item[kept], self.seed_at[kept])
-
 
 def _word_hashes(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     data = LOWER[block.data]
@@ -104,12 +102,18 @@ def _matches(items: Items, hashes: np.ndarray, first: np.ndarray, least: float)
     for (text, item), begins in around.items():
         words, begin, end = items.words[item], int(first[text]), int(first[text + 1])
         size = len(words)
-        best, done = (0.0, 0, 0), -1
+        reach = int((1 - least) * MATCH * size / -GAP) + 1  # with more words added, the score is too low
+        near: list[list[int]] = []  # first and last begin of those that are aligned together
         for at in sorted(set(begins)):
-            if at <= done:
-                continue  # the last range reaches far enough to hold this one
-            low, high = max(begin, at - size // 4 - 2), min(end, at + size + size // 2 + 4)
-            done = at + size // 4
+            if near and at - near[-1][0] <= size:
+                near[-1][1] = at
+            else:
+                near.append([at, at])
+        best = (0.0, 0, 0)
+        for low, high in near:
+            low, high = max(begin, low - reach), min(end, high + size + reach)
+            if np.isin(words, hashes[low:high]).mean() < least:
+                continue  # even if all words in common were in order
             score, a, b = align(words, hashes[low:high])
             if score > best[0]:
                 best = (score, low + a - begin, low + b - begin)
@@ -126,34 +130,6 @@ def _item_parts(benchmark: DataFrame, item_id: str, item_text: str) -> Iterator[
         yield Items.of([r["id"] for r in rows], [r["text"] for r in rows])
 
 
-def rare_seeds(docs: DataFrame, items: Items, text_col: str) -> Items:
-    """Items with the rarer half of their seeds each, by the number of texts in the whole corpus that
-    have them. Equally rare ones stay together, so an item copied everywhere keeps its seeds."""
-    shared = docs.sparkSession.sparkContext.broadcast(np.unique(items.seeds))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), np.int64)
-        for batch in batches:
-            for block in text_blocks(batch.column(0)):
-                texts, _, index = _hits(shared.value, *_word_hashes(block))
-                total += np.bincount(np.unique(texts * len(total) + index) % max(len(total), 1), minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["seed", "texts"])
-
-    found = (docs.select(docs[text_col].alias("text")).mapInArrow(count, "seed long, texts long")
-             .groupBy("seed").agg(F.sum("texts").alias("texts")).collect())
-    texts = np.zeros(len(shared.value), np.int64)
-    for r in found:
-        texts[r["seed"]] = r["texts"]
-    texts = texts[np.searchsorted(shared.value, items.seeds)]
-    order = np.lexsort((texts, items.seed_item))
-    first = np.searchsorted(items.seed_item[order], np.arange(len(items.ids) + 1))
-    limit = np.zeros(len(items.ids), np.int64)
-    some = np.flatnonzero(np.diff(first))
-    limit[some] = texts[order[(first[some] + first[some + 1] - 1) // 2]]
-    return items.only(texts <= limit[items.seed_item])
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             item_id: str = "item_id", item_text: str = "text",
                             least_score: float = LEAST_SCORE) -> DataFrame:
@@ -167,7 +143,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str =
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     result = None
     for items in _item_parts(benchmark, item_id, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, items, text_col))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -191,7 +167,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     place = docs.columns.index(text_col)
     clean = docs
     for items in _item_parts(benchmark, item_id, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(rare_seeds(docs, items, text_col))
+        shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def keep(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -176,6 +176,18 @@ def test_benchmark_passages(spark):
     assert rows_of(decontamination.drop_contaminated(docs, items).select("doc_id")) == [(3,), (4,)]
 
 
+@pytest.mark.parametrize("beside", [False, True])
+def test_benchmark_passages_with_a_fifth_of_words_changed(spark, beside):
+    item = text(30).split()
+    edited = ["changed" if i % 5 == 4 else w for i, w in enumerate(item)]  # made up for the test
+    rows = [(1, f"{text(20)} {' '.join(edited)} {text(9)}"), (2, text(90))] + [(3, " ".join(item))] * beside
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r.score for r in decontamination.find_benchmark_passages(docs, items).collect()}
+    assert set(found) == ({1, 3} if beside else {1}) and 0.65 < found[1] < 0.8
+    assert rows_of(decontamination.drop_contaminated(docs, items).select("doc_id")) == [(2,)]
+
+
 def test_byte_bpe_equals_tiktoken(docs):
     bpe = byte_bpe.ByteBpe(byte_bpe.read_rank_file(byte_bpe.default_rank_file()))
     other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
