@@ -2,7 +2,7 @@
 
 Candidates are found in every text by pattern. The SHA-256 of each value is then counted over the
 whole corpus by distinct repositories and owners. A value that several owners carry is a copied
-example; one that a single owner has, and that looks random, is likely a live credential.
+example; one that fewer owners have, and that looks random, is likely a live credential.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from adfunnel.llm.tables import spread_join, written
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_KEY = r"[0-9a-f]{32,}"
-#: Any long run of key characters. Reported only if it looks live and has one owner.
+#: Any long run of key characters. Reported only if it looks live and is no copied example.
 LONG_TOKEN = r"[A-Za-z0-9+/_-]{24,}"
 KINDS = ["assign", "access", "hex", "live"]
 MIN_ASSIGNED = 8
@@ -92,7 +92,7 @@ def find_secrets(docs: DataFrame, owner_cols: list[str], repo_cols: list[str], i
     each = each.select("row", "owner", "repo", "span", F.col("span.digest").alias("digest"))
     judged = spread_join(each, ownership(each), "digest", F.col("row"))
     live = F.col("span.live") & (F.col("n_owners") < EXAMPLE_OWNERS)
-    judged = judged.where((F.col("span.kind") < KINDS.index("live")) | (live & (F.col("n_owners") == 1)))
+    judged = judged.where((F.col("span.kind") < KINDS.index("live")) | live)
     secret = F.struct("span.start", "span.kind", "span.end", "digest", "n_repos", "n_owners", live.alias("live"))
     by_row = judged.groupBy("row").agg(F.array_sort(F.collect_list(secret)).alias("secrets"))
     return (scanned.select("id", "row").join(by_row, "row", "left")

@@ -165,6 +165,15 @@ def test_secrets_by_owner(spark):
     assert report[9].n_live == 1 and report[9].spans == "assign:0:29" and report[10].spans == ""
 
 
+@pytest.mark.parametrize("owners, spans", [(1, "live:4:32"), (2, "live:4:32"), (3, "")])
+def test_long_token_is_a_secret_until_it_is_a_copied_example(spark, owners, spans):
+    token = "Qm7xKp2LwZ9tRb4VnY6cHd8sJf3G"  # made up for the test
+    docs = spark.createDataFrame([(i, f"see {token}", "en", f"s{i}") for i in range(owners)],
+                                 "doc_id long, text string, lang string, source string")
+    report = secrets.secret_report(secrets.find_secrets(docs, ["source"], ["lang"])).collect()
+    assert [(r.spans, r.n_live) for r in report] == [(spans, int(spans != ""))] * owners
+
+
 def test_benchmark_passages(spark):
     item = text(30).split()
     edited = [*item[:10], "changed", *item[11:20], *item[21:]]
