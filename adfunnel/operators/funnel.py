@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adfunnel.functions.clock import utc_hour
+from adfunnel.functions.clock import hour_start_ms, utc_hour
 from adfunnel.functions.codes import is_valid_stage
 from adfunnel.schema import DAY, STAGE_CLICK, STAGE_CUSTOMER, STAGE_EXPOSURE, STAGE_REGISTER
 
@@ -86,13 +86,21 @@ def session_time_to_click(log: DataFrame) -> DataFrame:
 
 
 def device_stage_sequence(log: DataFrame) -> DataFrame:
-    """Per device and day, its valid stage codes ordered by time (NULL times last), then by code."""
+    """Per device and day, its valid stage codes ordered by time (NULL times last), then by code.
+
+    Events are sorted within each hour, so a device that fills the log is sorted by many tasks; the last
+    step only joins the codes of the hours.
+    """
     rows = log.where(F.col("device_num").isNotNull() & is_valid_stage("release_status"))
-    event = F.struct(F.col("ct").isNull().alias("no_time"), F.col("ct").alias("ct"),
-                     F.col("release_status").alias("code"))
-    seq = rows.groupBy("device_num", DAY).agg(F.array_sort(F.collect_list(event)).alias("events"))
-    return seq.select("device_num", DAY, F.transform("events", lambda e: e["code"]).alias("stages"),
-                      F.size("events").cast("long").alias("rows"))
+    event = F.struct(F.col("ct"), F.col("release_status").alias("code"))
+    hours = (rows.groupBy("device_num", DAY, hour_start_ms("ct").alias("hour"))
+             .agg(F.array_sort(F.collect_list(event)).alias("events")))
+    part = F.struct(F.col("hour").isNull().alias("no_time"), F.col("hour"),
+                    F.transform("events", lambda e: e["code"]).alias("codes"))
+    seq = hours.groupBy("device_num", DAY).agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    stages = F.flatten(F.transform("parts", lambda p: p["codes"]))
+    return (seq.select("device_num", DAY, stages.alias("stages"))
+            .withColumn("rows", F.size("stages").cast("long")))
 
 
 def hourly_traffic(log: DataFrame) -> DataFrame:

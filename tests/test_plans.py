@@ -6,7 +6,7 @@ import io
 import pytest
 
 from adfunnel.plans import layers, lookups, reports
-from adfunnel.operators import detail, joins, marts
+from adfunnel.operators import detail, funnel, joins, marts
 from adfunnel.schema import DEVICE_KEY
 from adfunnel.sources.inputs import read_session_log, read_users
 
@@ -61,6 +61,17 @@ def test_payload_is_parsed_once_per_row(spark, log):
     assert text.count("from_json") == 1 or text.count("jsontostructs") == 1
 
 
+def test_stage_sequences_are_sorted_by_hour_before_they_are_joined(spark):
+    hour = 3_600_000
+    events = [(3 * hour, "02"), (None, "01"), (hour + 5, "06"), (hour + 5, "03"), (30 * hour, "00"), (None, "00"), (hour, "05")]
+    log = spark.createDataFrame([("d", "2025-05-01", *e) for e in events],
+                                "device_num string, bdp_day string, ct long, release_status string")
+    found = funnel.device_stage_sequence(log)
+    assert [tuple(r) for r in found.collect()] == [("d", "2025-05-01", ["05", "03", "06", "02", "00", "00", "01"], 7)]
+    groups = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert len(groups) == 2
+
+
 def test_top_k_reports_limit_before_the_shuffle(spark):
     text = plan_of(reports.hot_device_report(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in text
