@@ -6,13 +6,14 @@ digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adfunnel.llm.byte_bpe import decode_documents, encode_documents
 from adfunnel.llm.decontamination import find_benchmark_passages
 from adfunnel.llm.exact_dedup import exact_copies
 from adfunnel.llm.licenses import find_licenses, license_report
+from adfunnel.llm.mixing import place_in_mix
 from adfunnel.llm.near_dedup import near_duplicates
 from adfunnel.llm.personal_data import find_personal_data, personal_data_report
 from adfunnel.llm.quality_rules import RuleEnsemble, fit_quality_rules, with_quality
@@ -83,3 +84,12 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document. A source owns its documents, and has a repository for each language."""
     found = find_secrets(read_table(spark, folder, "documents"), owner_cols=["source"], repo_cols=["source", "lang"])
     return secret_report(found)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes of every document. Sources weigh 1, 2, 3, repeating, in order of their names."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    return place_in_mix(docs, weights).select(
+        "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
