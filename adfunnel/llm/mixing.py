@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adfunnel.llm.tables import fresh_names, spread_join
+from adfunnel.llm.tables import fresh_names, spread_join, written
 
 #: Words and documents of one block, about.
 BLOCK_SIZE = 1 << 16
@@ -146,18 +146,22 @@ def place_in_mix(docs: DataFrame, weights: DataFrame, keep: Sequence[str] = ("do
     unnamed = F.when(docs[id_col].isNull(), docs[text_col])
     rows = docs.select(F.struct(*(docs[c] for c in keep)).alias("doc"), _source_key(docs[source_col]).alias("source"),
                        F.xxhash64(F.lit(seed), docs[id_col], unnamed).alias("key"), word_count(docs[text_col]).alias("size"))
+    # Planned from sizes alone, so that texts are read only twice.
+    sized = written(rows.select("source", "key", "size"), "mix-sizes")
     wanted = weights.select(_source_key(F.col("source")).alias("source"), "weight").dropDuplicates(["source"])
-    sizes = (rows.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs"))
+    sizes = (sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs"))
              .join(wanted, "source", "left").withColumn("number", F.row_number().over(Window.orderBy("source"))))
     whole = F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(0).cast("long")
-    sources = source_targets(sizes, max_repeats).withColumns({
+    sources = written(source_targets(sizes, max_repeats).withColumns({
         "cycle": F.ceil((F.col("size") + F.col("docs")) / F.lit(float(block_size))).cast("long"), "whole": whole,
     }).withColumn("rest", F.col("target") - F.col("whole") * F.col("size")).select(
-        "source", "number", "cycle", "whole", "rest", "target", F.col("size").alias("source_size"))
-    placed = spread_join(rows, sources, "source", F.col("key"), "inner").withColumn(
-        "block", F.floor(_fraction(F.lit(seed), F.col("key")) * F.col("cycle")).cast("long"))
+        "source", "number", "cycle", "whole", "rest", "target", F.col("size").alias("source_size")), "mix-sources")
 
-    last = _last_blocks(placed)
+    def in_blocks(found: DataFrame) -> DataFrame:
+        block = F.floor(_fraction(F.lit(seed), F.col("key")) * F.col("cycle")).cast("long")
+        return spread_join(found, sources, "source", F.col("key"), "inner").withColumn("block", block)
+
+    last = written(_last_blocks(in_blocks(sized)), "mix-last-blocks")
     quotas = sources.join(last, "number", "left").select(
         "number", "cycle", (F.col("whole") * F.col("cycle") + F.coalesce("last_block", F.lit(0))
                             + F.coalesce((F.size("chosen") > 0).cast("long"), F.lit(0))).alias("count"))
@@ -168,7 +172,7 @@ def place_in_mix(docs: DataFrame, weights: DataFrame, keep: Sequence[str] = ("do
     # The last block of the last turn gives only some of its documents.
     own = F.filter("turns", lambda t: (t["turn"] < F.col("whole")) | F.col("chosen").isNull()
                    | F.array_contains("chosen", F.col("key")))
-    return placed.join(taken, ["number", "block"], "left").select(
+    return in_blocks(rows).join(taken, ["number", "block"], "left").select(
         "doc", "size", "source_size", "target",
         F.coalesce(F.transform(own, lambda t: t["shard"]), F.expr("cast(array() as array<bigint>)")).alias("shards"))
 
