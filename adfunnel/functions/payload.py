@@ -9,7 +9,8 @@ The payload is parsed once per row with `from_json` into a struct of only the ke
 asked for, so long unused values (traces, tags) are skipped by the tokenizer rather
 than copied. A parser stops at the end of a value and ignores what follows it, so the
 text is read as the first element of an array whose second one is a mark of our own:
-anything between the object and the mark breaks or lengthens the array.
+anything between the object and the mark breaks or lengthens the array. The mark holds a
+hash of the text, so that no text can bring its own.
 """
 
 from __future__ import annotations
@@ -39,19 +40,23 @@ def parse_payload(exts: Column | str, keys: Sequence[str]) -> Column:
     """Parse `exts` once into an array: a struct with one string field per key, and the end mark."""
     fields = [T.StructField(k, T.StringType()) for k in [*keys, _MARK]]
     col = F.col(exts) if isinstance(exts, str) else exts
-    marked = F.concat(F.lit("["), col, F.lit(f',{{"{_MARK}":"1"}}]'))
+    marked = F.concat(F.lit("["), col, F.lit(f',{{"{_MARK}":"'), _text_hash(col), F.lit('"}]'))
     return F.from_json(marked, T.ArrayType(T.StructType(fields)), _STRICT_JSON)
 
 
-def _valid(parsed: Column) -> Column:
+def _text_hash(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _valid(parsed: Column, text: Column) -> Column:
     return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
-                      & (F.get(parsed, F.lit(1))[_MARK] == "1"), F.lit(False))
+                      & (F.get(parsed, F.lit(1))[_MARK] == _text_hash(text)), F.lit(False))
 
 
 def payload_is_object(exts: Column | str = "exts") -> Column:
     """True when `exts` is exactly one strict JSON object (`{}` included); false otherwise, NULL never."""
     col = F.col(exts) if isinstance(exts, str) else exts
-    return _valid(parse_payload(col, []))
+    return _valid(parse_payload(col, []), col)
 
 
 def payload_columns(df: DataFrame, keys: Sequence[str], exts: str = "exts",
@@ -61,6 +66,6 @@ def payload_columns(df: DataFrame, keys: Sequence[str], exts: str = "exts",
     tmp, ok = "__payload", "__payload_ok"
     col = F.col(exts)
     # The validity flag is its own column so it is evaluated once per row, not once per key.
-    out = df.withColumn(tmp, parse_payload(col, keys)).withColumn(ok, _valid(F.col(tmp)))
+    out = df.withColumn(tmp, parse_payload(col, keys)).withColumn(ok, _valid(F.col(tmp), col))
     out = out.withColumns({names.get(k, k): F.when(F.col(ok), F.get(F.col(tmp), F.lit(0))[k]) for k in keys})
     return out.drop(tmp, ok)

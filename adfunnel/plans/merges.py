@@ -31,28 +31,24 @@ def upsert_customer_rows(wh: Warehouse, incoming: DataFrame) -> DataFrame:
 
     A new row replaces every stored row with its key, on whatever day that row landed;
     among new rows of one key the latest `ct` wins (ties broken by a hash of the row).
-    Rows without a session have no key; they are added unless an equal row is stored. Days
-    that lose all their rows are emptied. Returns the whole table.
+    Stored rows whose key no new row has stay as they are, repeats included. Rows without a
+    session have no key; they are added unless an equal row is stored. Days that lose all
+    their rows are emptied. Returns the whole table.
     """
     table = "dw_customer"
-    existing = wh.read(table)
-    keys = incoming.where(F.col("release_session").isNotNull()).select(*UPSERT_KEY).distinct()
+    cols = DW_CUSTOMER_SCHEMA.fieldNames()
+    existing, incoming = wh.read(table).select(*cols), incoming.select(*cols)
+    keyed = incoming.where(F.col("release_session").isNotNull())
+    keys = keyed.select(*UPSERT_KEY).distinct()
     replaced = existing.join(keys, UPSERT_KEY, "left_semi")
     days = _days_of(incoming.select(DAY).unionByName(replaced.select(DAY)))
-    cols = DW_CUSTOMER_SCHEMA.fieldNames()
-    candidates = (existing.where(days.contains()).select(*cols).withColumn("_new", F.lit(0))
-                  .unionByName(incoming.select(*cols).withColumn("_new", F.lit(1))))
-    order = Window.partitionBy(*UPSERT_KEY).orderBy(
-        F.col("_new").desc(), F.col("ct").desc_nulls_last(), F.xxhash64(*cols).desc())
-    keyed = (candidates.where(F.col("release_session").isNotNull())
-             .withColumn("_rank", F.row_number().over(order))
-             .where(F.col("_rank") == 1).drop("_rank"))
-    # Stored rows without a session stay; of the new ones only those that aren't stored yet are added.
-    unkeyed = candidates.where(F.col("release_session").isNull())
-    known = unkeyed.where("_new = 0").drop("_new")
-    fresh = unkeyed.where("_new = 1").drop("_new").exceptAll(known)
+    stored = existing.where(days.contains())
+    kept = stored.join(keys, UPSERT_KEY, "left_anti").select(*cols)
+    order = Window.partitionBy(*UPSERT_KEY).orderBy(F.col("ct").desc_nulls_last(), F.xxhash64(*cols).desc())
+    newest = keyed.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    fresh = incoming.where(F.col("release_session").isNull()).exceptAll(stored.where(F.col("release_session").isNull()))
     # Written to the checkpoint folder first: the write replaces the very days it reads.
-    merged = keyed.drop("_new").unionByName(known).unionByName(fresh).checkpoint()
+    merged = kept.unionByName(newest).unionByName(fresh).checkpoint()
     still = _days_of(merged)
     wh.write(merged, table, days)
     wh.clear_days(table, [d for d in days.days() if d not in still.members])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.identity import age_band
-from adfunnel.operators import accounts, attribution, audience, detail, funnel, quality
+from adfunnel.operators import accounts, attribution, audience, detail, funnel, quality, reach_plan
 from adfunnel.schema import DAY
 from adfunnel.sources.days import optional_range
 from adfunnel.sources.inputs import read_session_log, read_users
@@ -187,3 +187,8 @@ def registration_touch_credit(spark: SparkSession, tables_dir: str) -> DataFrame
 def media_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily spend on won bids by source and channel, with cost per click and registration."""
     return attribution.media_cost_report(_log(spark, tables_dir))
+
+
+def placement_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placements in the order in which each next one adds the most devices not yet reached."""
+    return reach_plan.placement_reach_plan(detail.dw_exposure(_log(spark, tables_dir)))

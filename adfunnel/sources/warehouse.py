@@ -100,16 +100,19 @@ class Warehouse:
             out = out.repartition(max(1, n_days * files_per_day), F.col(DAY), salt)
         else:
             out = out.hint("rebalance", DAY)
-        (out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DAY)
-            .parquet(self.path(table)))
+        self._replace_days(out, table, target)
         if clear_empty_days:
             if days is None:
                 raise ValueError("clearing empty days needs an explicit day range")
             present = {r[0] for r in restrict(df, days).select(DAY).distinct().collect()}
             self.clear_days(table, [d for d in days.days() if d not in present])
 
+    def _replace_days(self, rows: DataFrame, table: str, schema: T.StructType) -> None:
+        (rows.write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DAY)
+             .parquet(self.path(table)))
+
     def clear_days(self, table: str, days: Iterable[str]) -> None:
         """Empty the given day partitions with a static-partition INSERT OVERWRITE of no rows."""
         days = list(days)
