@@ -3,8 +3,8 @@
 Every job keeps its progress (and any aggregation or de-duplication state) in its
 checkpoint folder, so a stopped query restarted on the same checkpoint continues where
 it stopped without losing or repeating rows. Appending jobs use the file sink, whose
-commit log makes each batch's files visible exactly once; counting jobs rewrite their
-complete result table from each batch, which is idempotent when a batch is replayed.
+commit log makes each batch's files visible exactly once; counting jobs write their complete
+result as a new version with each batch (see `versions`), so that readers always find a whole one.
 
 For large de-duplication or window state, configure the RocksDB state store
 (`spark.sql.streaming.stateStore.providerClassName`) on the session.
@@ -19,8 +19,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from adfunnel.functions.clock import hour_start_ms
 from adfunnel.operators import detail
 from adfunnel.schema import (
-    DAY, DW_CUSTOMER_SCHEMA, DW_STAGE_SCHEMA, LOG_COLUMNS, LOG_SCHEMA, STAGE_EXPOSURE,
+    DAY, DM_REGISTER_USERS_SCHEMA, DW_CUSTOMER_SCHEMA, DW_STAGE_SCHEMA, LOG_COLUMNS, LOG_SCHEMA, STAGE_EXPOSURE,
 )
+from adfunnel.streaming.versions import write_version
+
+# Results of the counting jobs, for `versions.read_latest`.
+STAGE_COUNTS = f"{DAY} string, release_status string, rows long"
+HOURLY_EXPOSURES = "window_start long, sources string, exposures long"
+REGISTER_USERS = DM_REGISTER_USERS_SCHEMA
 
 
 def read_log_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -48,15 +54,9 @@ def _append_files(df: DataFrame, out_dir: str, checkpoint_dir: str, partition: b
     return writer.option("path", out_dir)
 
 
-def _replace_table(out_dir: str):
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
-    return write
-
-
 def _complete_table(df: DataFrame, out_dir: str, checkpoint_dir: str) -> DataStreamWriter:
     return (df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
-            .foreachBatch(_replace_table(out_dir)))
+            .foreachBatch(lambda batch, number: write_version(batch, out_dir, number)))
 
 
 # ------------------------------------------------------------------ appends
