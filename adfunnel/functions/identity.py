@@ -28,17 +28,17 @@ _GENDER_DIGIT = r"[0-9]{16}([0-9])"
 _WELL_FORMED = r"^[0-9]{17}[0-9X]\z"
 
 
-def as_of_year_column(as_of_year: int | None) -> Column:
+def as_of_year_column(as_of_year: int | None, day: str = DAY) -> Column:
     """The reference year for ages: a fixed year, or the year of the landing day."""
     if as_of_year is None:
-        return F.substring(F.col(DAY), 1, 4).cast("int")
+        return F.substring(F.col(day), 1, 4).cast("int")
     return F.lit(int(as_of_year))
 
 
-def age_from_idcard(idcard: Column | str = "idcard", as_of_year: int | None = None) -> Column:
+def age_from_idcard(idcard: Column | str = "idcard", as_of_year: int | None = None, day: str = DAY) -> Column:
     col = F.col(idcard) if isinstance(idcard, str) else idcard
     birth_year = F.regexp_extract(col, _BIRTH_YEAR, 1).try_cast("int")
-    return (as_of_year_column(as_of_year) - birth_year).cast("int")
+    return (as_of_year_column(as_of_year, day) - birth_year).cast("int")
 
 
 def gender_from_idcard(idcard: Column | str = "idcard") -> Column:

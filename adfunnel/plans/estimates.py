@@ -5,9 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adfunnel.operators import detail, identity_graph, sketches
+from adfunnel.operators import detail, identity_graph, reach_sketches, sketches
+from adfunnel.plans.layers import open_warehouse
+from adfunnel.schema import STAGE_CUSTOMER
+from adfunnel.sources.days import DayRange
 from adfunnel.sources.inputs import read_session_log
-from adfunnel.sources.warehouse import shared_scratch_dir
+from adfunnel.sources.warehouse import Warehouse, shared_scratch_dir
 
 
 def approx_daily_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -38,3 +41,19 @@ def identity_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame
     shared_scratch_dir(spark)  # makes sure checkpoints have a folder
     edges = identity_graph.identity_edges(read_session_log(spark, tables_dir))
     return identity_graph.connected_components(edges)
+
+
+REACH_SUMMARIES = "reach_summaries"
+
+
+def reach_overlap_ranges(spark: SparkSession, tables_dir: str, begin: str, end: str, range_days: int = 7,
+                         warehouse: str | Warehouse | None = None) -> DataFrame:
+    """Store a small reach summary for each day and source of `[begin, end)`, and answer from the stored ones alone how many
+    devices any two sources reached or shared in every range of `range_days` days within it."""
+    days = DayRange.of(begin, end)
+    wh = open_warehouse(spark, warehouse, "reach-summaries")
+    log = read_session_log(spark, tables_dir, days)
+    wh.write(reach_sketches.daily_summaries(detail.stage_rows(log, STAGE_CUSTOMER)), REACH_SUMMARIES, days, schema=reach_sketches.SUMMARY_SCHEMA)
+    edges = [*days.days(), days.end]
+    ranges = spark.createDataFrame(list(zip(edges, edges[range_days:])), "begin_day string, end_day string")
+    return reach_sketches.range_overlaps(wh.read(REACH_SUMMARIES, days, reach_sketches.SUMMARY_SCHEMA), ranges)

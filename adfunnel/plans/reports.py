@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adfunnel.functions.identity import age_band
-from adfunnel.operators import accounts, attribution, audience, detail, funnel, quality, reach_plan
+from adfunnel.operators import (accounts, attribution, audience, audience_release, detail, exposure_context, funnel, quality,
+                                reach_plan, removal_credit)
 from adfunnel.schema import DAY
 from adfunnel.sources.days import optional_range
 from adfunnel.sources.inputs import read_session_log, read_users
@@ -192,3 +193,28 @@ def media_cost_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def placement_reach_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placements in the order in which each next one adds the most devices not yet reached."""
     return reach_plan.placement_reach_plan(detail.dw_exposure(_log(spark, tables_dir)))
+
+
+def exposure_customer_state(spark: SparkSession, tables_dir: str, as_of_year: int | None = None) -> DataFrame:
+    """Every exposure with the one customer state that held at its time."""
+    return exposure_context.exposure_customer_state(_log(spark, tables_dir), as_of_year)
+
+
+def exposure_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exposure with the recent history of its device and placement, for training click models."""
+    return exposure_context.exposure_history_features(_log(spark, tables_dir))
+
+
+def frequency_cap_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume, reach and clicks that each placement would keep if devices saw five exposures in seven days at most."""
+    return exposure_context.frequency_cap_replay(_log(spark, tables_dir))
+
+
+def placement_removal_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations credited to placements by how many would be lost without them."""
+    return removal_credit.placement_removal_credit(_log(spark, tables_dir))
+
+
+def audience_safe_release(spark: SparkSession, tables_dir: str, as_of_year: int | None = None) -> DataFrame:
+    """Audience groups to hand to partners, each with ten devices or more."""
+    return audience_release.audience_safe_release(detail.customer_profile(_customers(spark, tables_dir, as_of_year)))
