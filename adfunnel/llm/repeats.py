@@ -24,7 +24,10 @@ MAX_FILTER_BITS = 1 << 30
 #: Bytes of text for each owner of seeds.
 BYTES_PER_OWNER = 16 << 20
 _BLOCK = 4 << 20
-_PLACE_BITS = np.uint64(28)
+#: Windows that an owner compares at once, unless more of them share a seed.
+_PIECE = 1 << 20
+#: Bits for the place of a seed in its block; the rest holds its hash. Arrow texts have at most 2 ** 31 bytes.
+_PLACE_BITS = np.uint64(31)
 
 
 @dataclass(frozen=True)
@@ -97,11 +100,11 @@ def _recurring_seeds(texts: DataFrame, kind: WindowKind, bits: int, owners: int)
                 cells = np.sort((_runs(kind, RollingHash(units), first).seed % np.uint64(bits)).astype(np.int64))
                 once = np.append(True, cells[1:] != cells[:-1])[:len(cells)]
                 cells = np.sort(np.concatenate([cells[once], np.unique(cells[~once])]))  # two stand for several
-                edges = np.searchsorted(cells, np.arange(owners + 1) * share)
+                present, edges = _parts(cells // share)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(owners), pa.int32()),
-                     pa.array([(cells[a:b] - i * share).astype(np.uint32).tobytes() for i, (a, b) in
-                               enumerate(zip(edges, edges[1:]))], pa.binary())], ["owner", "cells"])
+                    [pa.array(present, pa.int32()),
+                     pa.array([(cells[a:b] - i * share).astype(np.uint32).tobytes() for i, a, b in
+                               zip(present.tolist(), edges, edges[1:])], pa.binary())], ["owner", "cells"])
 
     def count(table: pa.Table) -> pa.Table:
         times = np.zeros(share, np.uint8)
@@ -120,6 +123,12 @@ def _recurring_seeds(texts: DataFrame, kind: WindowKind, bits: int, owners: int)
     return found
 
 
+def _parts(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array, and where each begins, with the array's end behind them."""
+    new = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[:len(ordered)])
+    return ordered[new], np.append(new, len(ordered))
+
+
 def _flag(kind: WindowKind, hashes: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows are covered by what is known here, and which one of each content comes first.
     `text` numbers texts in order of their ids."""
@@ -147,7 +156,7 @@ def _joined(starts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return new, np.diff(np.append(new, len(starts)))
 
 
-_ASKED = "owner int, id binary, key binary, start binary, count binary, units binary, found binary"
+_ASKED = "owner int, id binary, key binary, start binary, count binary, seed binary, units binary, found binary"
 _FOUND = np.dtype([("id", np.int64), ("key", np.int64), ("start", np.int64), ("end", np.int64)])
 
 
@@ -197,28 +206,49 @@ def _questions(kind: WindowKind, block: TextBlock, ids: np.ndarray, keys: np.nda
     new, length = _joined(starts, run)
     owner = (mix(runs.seed[run[new]]) % np.uint64(owners)).astype(np.int64)
     order = np.argsort(owner, kind="stable")
-    new, length, edges = new[order], length[order], np.searchsorted(owner[order], np.arange(owners + 1))
-    of = runs.text[run[new]]
-    columns = [[] for _ in range(6)]
-    for i in range(owners):
-        part = slice(edges[i], edges[i + 1])
+    new, length, of = new[order], length[order], runs.text[run[new[order]]]
+    seed = runs.seed[run[new]]
+    present, edges = _parts(owner[order])
+    columns = [[] for _ in range(7)]
+    for a, b in zip(edges, edges[1:]):
+        part = slice(a, b)
         if kind.words:
             sent = hashes[_ranges(new[part], length[part])]
         else:
             sent = units[_ranges(starts[new[part]], length[part] + kind.width - 1)]
-        own = found if i == int(keys[0]) % owners else found[:0]
         for column, values in zip(columns, (ids[of[part]], keys[of[part]], starts[new[part]] - first[of[part]],
-                                            length[part].astype(np.uint32), sent, own)):
+                                            length[part].astype(np.uint32), seed[part], sent, found[:0])):
             column.append(values.tobytes())
-    return pa.RecordBatch.from_arrays([pa.array(np.arange(owners), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
-                                      ["owner", "id", "key", "start", "count", "units", "found"])
+    if len(found):  # settled here; any owner may hand it on
+        present = np.append(present, int(keys[0]) % owners)
+        for column in columns:
+            column.append(b"")
+        columns[-1][-1] = found.tobytes()
+    return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
+                                      [c.split()[0] for c in _ASKED.split(", ")])
 
 
 def _answers(kind: WindowKind, table: pa.Table) -> pa.Table:
+    """Repeated ranges among all runs that one owner received, taken seed by seed: equal windows share their seed."""
     read = lambda name, dtype: np.concatenate([np.frombuffer(x.as_buffer(), dtype) for x in table.column(name)])
-    ids, keys, start, count = (read(n, t) for n, t in (("id", np.int64), ("key", np.int64), ("start", np.int64), ("count", np.uint32)))
-    count = count.astype(np.int64)
-    units = read("units", np.uint64 if kind.words else np.uint8)
+    known = read("found", _FOUND)
+    tables = [pa.table({name: known[name] for name in _FOUND.names})]
+    ids, keys, start, seed = (read(n, t) for n, t in (("id", np.int64), ("key", np.int64), ("start", np.int64), ("seed", np.uint64)))
+    count, units = read("count", np.uint32).astype(np.int64), read("units", np.uint64 if kind.words else np.uint8)
+    size = count if kind.words else count + kind.width - 1
+    at = np.cumsum(size) - size
+    order = np.argsort(seed, kind="stable")
+    _, edges = _parts(seed[order])
+    before = np.append(0, np.cumsum(count[order]))[edges]  # windows ahead of each seed
+    for part in np.split(order, edges[1:-1][np.diff(before[:-1] // _PIECE) > 0]):
+        if len(part):
+            tables.append(_compared(kind, ids[part], keys[part], start[part], count[part],
+                                    units[_ranges(at[part], size[part])]))
+    return pa.concat_tables(tables)
+
+
+def _compared(kind: WindowKind, ids: np.ndarray, keys: np.ndarray, start: np.ndarray, count: np.ndarray,
+              units: np.ndarray) -> pa.Table:
     run = np.repeat(np.arange(len(count)), count)
     if not kind.words:
         size = count + kind.width - 1
@@ -228,10 +258,7 @@ def _answers(kind: WindowKind, table: pa.Table) -> pa.Table:
     covered, _ = _flag(kind, units, np.unique(ids, return_inverse=True)[1][run], starts)
     new, length = _joined(starts[covered], run[covered])
     of, begin = run[covered][new], starts[covered][new]
-    known = read("found", _FOUND)
-    return pa.table({"id": np.concatenate([ids[of], known["id"]]), "key": np.concatenate([keys[of], known["key"]]),
-                     "start": np.concatenate([begin, known["start"]]),
-                     "end": np.concatenate([begin + length + kind.width - 1, known["end"]])})
+    return pa.table({"id": ids[of], "key": keys[of], "start": begin, "end": begin + length + kind.width - 1})
 
 
 def with_repeated_ranges(docs: DataFrame, kind: WindowKind, id_col: str, text_col: str) -> DataFrame:
