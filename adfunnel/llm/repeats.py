@@ -23,7 +23,7 @@ from adfunnel.llm.text_blocks import RollingHash, TextBlock, mix, text_blocks
 MAX_FILTER_BITS = 1 << 30
 #: Bytes of text for each owner of seeds.
 BYTES_PER_OWNER = 16 << 20
-_BLOCK = 4 << 20
+_BLOCK = 2 << 20
 #: Windows that an owner compares at once, unless more of them share a seed.
 _PIECE = 1 << 20
 #: Bits for the place of a seed in its block; the rest holds its hash. Arrow texts have at most 2 ** 31 bytes.
