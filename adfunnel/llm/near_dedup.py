@@ -27,8 +27,8 @@ SHINGLE_WORDS = 5
 LEAST_SIMILARITY = 0.8
 BANDS = 32
 BAND_ROWS = 8
-#: Texts of one hub that a task compares with others. Larger groups are dealt over several tasks.
-GROUP_ROWS = 256
+#: Texts of one hub that a task handles. Larger groups are dealt over several tasks.
+GROUP_ROWS = 1024
 
 _ODD = np.uint64(0xD1B54A32D192ED03)
 _RANK_BITS = 40
@@ -132,10 +132,22 @@ def _alike(size: Column, edits: Column, least: float) -> Column:
     return size - edits >= least * (size + edits)
 
 
+def _part(node: str, parts: Column) -> Column:
+    return F.pmod(F.xxhash64(node), parts).cast("int")
+
+
+def _all_parts(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
 def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Pairs (hub, node) with the elements that only one of the two has, and whether they are similar."""
-    both = (pairs.join(texts.select(F.col("node"), F.col("elements").alias("a")), "node")
-            .join(texts.select(F.col("node").alias("hub"), F.col("elements").alias("b")), "hub"))
+    large = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = pairs.join(large, "hub", "left").select("hub", "node", _part("node", parts).alias("part"))
+    hubs = (texts.select(F.col("node").alias("hub"), F.col("elements").alias("b")).join(pairs.select("hub").distinct(), "hub")
+            .join(large, "hub", "left").select("hub", "b", _all_parts(parts).alias("part")))
+    both = dealt.join(texts.select("node", F.col("elements").alias("a")), "node").join(hubs, ["hub", "part"])
     edited = both.select("hub", "node", F.size("a").alias("size"), (F.size("a") + F.size("b")).alias("total"),
                          F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("edits"))
     return edited.select("hub", "node", "size", "edits",
@@ -146,19 +158,22 @@ def _links_beside_hubs(compared: DataFrame, least: float) -> DataFrame:
     """Similar pairs of texts with the same hub, of which one at least does not resemble the hub.
 
     Two texts differ in just those elements in which one of them, but not both, differs from the hub. So
-    their short lists of edits give the exact similarity. Texts beside a hub are dealt over as many
-    tasks as its group needs.
+    their short lists of edits give the exact similarity. A group is cut into parts, and so are those of its
+    texts that do not resemble the hub; each part of the one meets each part of the other. With few such
+    texts, rows grow in proportion to the group.
     """
     groups = (compared.groupBy("hub").agg(F.count("*").alias("n"), F.count_if(~F.col("similar")).alias("others"))
               .where("n > 1 and others > 0")
-              .select("hub", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("splits")))
+              .select("hub", *(F.ceil(F.col(c) / GROUP_ROWS).cast("int").alias(f"{c}_parts") for c in ("n", "others"))))
     rows = compared.join(groups, "hub").withColumn("edited", F.size("edits"))
-    others = (rows.where("not similar").withColumn("split", F.pmod(F.xxhash64("node"), F.col("splits")).cast("int"))
-              .select(*(F.col(c).alias(f"other_{c}") for c in ("hub", "split", "node", "size", "edited", "edits"))))
-    rows = rows.withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
+    others = (rows.where("not similar").withColumn("others_part", _part("node", F.col("others_parts")))
+              .withColumn("part", _all_parts(F.col("n_parts")))
+              .select(*(F.col(c).alias(f"other_{c}") for c in ("hub", "part", "others_part", "node", "size", "edited", "edits"))))
+    rows = rows.withColumn("part", _part("node", F.col("n_parts"))).withColumn("others_part", _all_parts(F.col("others_parts")))
     size = F.col("size") + F.col("other_size")
     edits = F.col("edited") + F.col("other_edited") - 2 * F.size(F.array_intersect("edits", "other_edits"))
-    pairs = others.join(rows, (F.col("other_hub") == F.col("hub")) & (F.col("other_split") == F.col("split"))
+    pairs = others.join(rows, (F.col("other_hub") == F.col("hub")) & (F.col("other_part") == F.col("part"))
+                        & (F.col("other_others_part") == F.col("others_part"))
                         & (F.col("similar") | (F.col("other_node") < F.col("node")))
                         & _alike(size, F.abs(F.col("edited") - F.col("other_edited")), least)
                         & _alike(size, edits, least))

@@ -128,14 +128,17 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     return RuleEnsemble(tuple(Rule(r, w) for r, w in zip(found, weights) if w), float(lasso.intercept))
 
 
+def _statistics(docs: DataFrame, text_col: str) -> Column:
+    return F.struct(*[c.alias(n) for n, c in text_statistics(docs[text_col]).items()])
+
+
 def with_quality(docs: DataFrame, model: RuleEnsemble, text_col: str = "text") -> tuple[DataFrame, str]:
-    """`docs` with its score in one more column, and that column's name."""
+    """`docs` with its score in one more column, and that column's name. Null texts are scored as empty ones."""
     score, held = fresh_names(docs, "score", "statistics")
-    statistics = F.struct(*[c.alias(n) for n, c in text_statistics(docs[text_col]).items()])
-    return docs.withColumn(held, statistics).withColumn(score, model.score(F.col(held))).drop(held), score
+    return docs.withColumn(held, _statistics(docs, text_col)).withColumn(score, model.score(F.col(held))).drop(held), score
 
 
 def drop_low_quality(docs: DataFrame, model: RuleEnsemble, text_col: str = "text") -> DataFrame:
-    """Documents that score at least one half."""
-    scored, score = with_quality(docs, model, text_col)
-    return scored.where(F.col(score) >= 0.5).select(*docs.columns)
+    """Documents that score at least one half, null and empty texts among them. Repeated rows stay repeated."""
+    # The lambda binds the statistics, which a plain filter would compute again for every rule that reads them.
+    return docs.where(F.transform(F.array(_statistics(docs, text_col)), model.score)[0] >= 0.5)

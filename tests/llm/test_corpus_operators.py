@@ -216,3 +216,13 @@ def test_empty_tables(docs):
                   repeated_text.remove_repeated_substrings(none), licenses.find_licenses(none), byte_bpe.encode_documents(none),
                   secrets.find_secrets(none, ["source"], ["lang"]), personal_data.find_personal_data(none)):
         assert found.count() == 0
+
+
+def test_quality_filter_reads_each_statistic_once(docs):
+    rules = tuple(quality_rules.Rule(((name, True, 0.5),), 1.0) for name in quality_rules.text_statistics(F.col("text")))
+    model = quality_rules.RuleEnsemble(rules * 3, -1.0)
+    kept = quality_rules.drop_low_quality(docs, model)
+    scored, score = quality_rules.with_quality(docs, model)
+    assert rows_of(kept) == rows_of(scored.where(F.col(score) >= 0.5).select(*docs.columns))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array(struct(") == 1 and plan.count("Filter ") == 1
