@@ -3,7 +3,8 @@
 Windows are sequences of words or of bytes. Each is tied to a seed, the one of its short sub-sequences
 with the smallest hash, so equal windows have equal seeds. A first pass over the texts finds the seeds that
 recur and keeps them in a bit filter of bounded size. A second pass sends only what surrounds recurring seeds to
-the task that owns the seed, where equal windows meet. Windows that repeat within one block of texts are
+the task that owns the seed, where equal windows meet; those of words are located there by automata of the
+recurring ones. Windows that repeat within one block of texts are
 settled there and sent once, so a passage that fills the corpus costs a few rows per block.
 """
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.llm.phrase_automata import located, recurring
 from adfunnel.llm.text_blocks import RollingHash, TextBlock, mix, text_blocks
 
 #: Most bits of the filter of recurring seeds (128 MB); fuller filters let more windows be sent.
@@ -24,8 +26,10 @@ MAX_FILTER_BITS = 1 << 30
 #: Bytes of text for each owner of seeds.
 BYTES_PER_OWNER = 16 << 20
 _BLOCK = 2 << 20
-#: Windows that an owner compares at once, unless more of them share a seed.
-_PIECE = 1 << 20
+#: Windows of bytes and of words that an owner compares at once, unless more of them share a seed.
+_PIECES = {False: 1 << 20, True: 1 << 13}
+#: Bytes of a word's hash that are sent.
+_WORD_BYTES = 6
 #: Bits for the place of a seed in its block; the rest holds its hash. Arrow texts have at most 2 ** 31 bytes.
 _PLACE_BITS = np.uint64(31)
 
@@ -212,10 +216,9 @@ def _questions(kind: WindowKind, block: TextBlock, ids: np.ndarray, keys: np.nda
     columns = [[] for _ in range(7)]
     for a, b in zip(edges, edges[1:]):
         part = slice(a, b)
+        sent = units[_ranges(starts[new[part]], length[part] + kind.width - 1)]
         if kind.words:
-            sent = hashes[_ranges(new[part], length[part])]
-        else:
-            sent = units[_ranges(starts[new[part]], length[part] + kind.width - 1)]
+            sent = sent.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
         for column, values in zip(columns, (ids[of[part]], keys[of[part]], starts[new[part]] - first[of[part]],
                                             length[part].astype(np.uint32), seed[part], sent, found[:0])):
             column.append(values.tobytes())
@@ -234,28 +237,46 @@ def _answers(kind: WindowKind, table: pa.Table) -> pa.Table:
     known = read("found", _FOUND)
     tables = [pa.table({name: known[name] for name in _FOUND.names})]
     ids, keys, start, seed = (read(n, t) for n, t in (("id", np.int64), ("key", np.int64), ("start", np.int64), ("seed", np.uint64)))
-    count, units = read("count", np.uint32).astype(np.int64), read("units", np.uint64 if kind.words else np.uint8)
-    size = count if kind.words else count + kind.width - 1
+    count, units = read("count", np.uint32).astype(np.int64), read("units", np.uint8)
+    if kind.words:
+        units = np.pad(units.reshape(-1, _WORD_BYTES), ((0, 0), (0, 8 - _WORD_BYTES))).view("<u8").ravel()
+    size = count + kind.width - 1
     at = np.cumsum(size) - size
     order = np.argsort(seed, kind="stable")
     _, edges = _parts(seed[order])
     before = np.append(0, np.cumsum(count[order]))[edges]  # windows ahead of each seed
-    for part in np.split(order, edges[1:-1][np.diff(before[:-1] // _PIECE) > 0]):
+    for part in np.split(order, edges[1:-1][np.diff(before[:-1] // _PIECES[kind.words]) > 0]):
         if len(part):
             tables.append(_compared(kind, ids[part], keys[part], start[part], count[part],
                                     units[_ranges(at[part], size[part])]))
     return pa.concat_tables(tables)
 
 
+def _flag_phrases(kind: WindowKind, hashes: np.ndarray, text: np.ndarray, start: np.ndarray, words: np.ndarray,
+                  at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """As `_flag`, with the occurrences of recurring phrases located by automata. Window i starts at word `at[i]`."""
+    covered, phrases = np.zeros(len(at), bool), recurring(hashes)
+    found, phrase = located(words, ends, at[phrases], kind.width)
+    window = np.searchsorted(at, found)
+    if kind.later_only:
+        place = (text.astype(np.uint64) << np.uint64(36) | start.astype(np.uint64))[window]
+        earliest = np.full(len(phrases), ~np.uint64(0))
+        np.minimum.at(earliest, phrase, place)
+        window = window[place > earliest[phrase]]
+    covered[window] = True
+    return covered
+
+
 def _compared(kind: WindowKind, ids: np.ndarray, keys: np.ndarray, start: np.ndarray, count: np.ndarray,
               units: np.ndarray) -> pa.Table:
-    run = np.repeat(np.arange(len(count)), count)
-    if not kind.words:
-        size = count + kind.width - 1
-        at = _ranges(np.cumsum(size) - size, count)
-        units = RollingHash(units).ranges(at, at + kind.width)
-    starts = _ranges(start, count)
-    covered, _ = _flag(kind, units, np.unique(ids, return_inverse=True)[1][run], starts)
+    run, size = np.repeat(np.arange(len(count)), count), count + kind.width - 1
+    ends = np.cumsum(size)
+    at, starts = _ranges(ends - size, count), _ranges(start, count)
+    hashes, text = RollingHash(units).ranges(at, at + kind.width), np.unique(ids, return_inverse=True)[1][run]
+    if kind.words:
+        covered = _flag_phrases(kind, hashes, text, starts, units, at, ends)
+    else:
+        covered, _ = _flag(kind, hashes, text, starts)
     new, length = _joined(starts[covered], run[covered])
     of, begin = run[covered][new], starts[covered][new]
     return pa.table({"id": ids[of], "key": keys[of], "start": begin, "end": begin + length + kind.width - 1})
