@@ -66,9 +66,10 @@ def media_cost_report(log: DataFrame) -> DataFrame:
     nothing to the spend. Re-sent bids count once.
     """
     stage = F.col("release_status")
-    bids = payload_columns(log.where(stage == STAGE_BID).distinct(), ["bid_price"])
+    # Re-sent bids are told by a digest, so that their payloads need not be shuffled.
+    bids = payload_columns(log.where(stage == STAGE_BID).withColumn("event", F.sha2(F.to_json(F.struct(*log.columns)), 256)), ["bid_price"])
     price = F.when(F.col("bid_price").rlike(r"^[0-9]+(\.[0-9]+)?\z"), F.col("bid_price").cast("double"))
-    bids = bids.select(DAY, "sources", "channels", "release_session", price.alias("price"))
+    bids = bids.select(DAY, "sources", "channels", "release_session", price.alias("price"), "event").dropDuplicates(["event"]).drop("event")
     later = {"won": STAGE_EXPOSURE, "clicked": STAGE_CLICK, "registered": STAGE_REGISTER}
     sessions = (log.where(F.col("release_session").isNotNull() & stage.isin(*later.values()))
                 .groupBy("release_session")

@@ -22,6 +22,11 @@ def counts(df):
     return {r[0]: r[1] for r in df.groupBy("bdp_day").count().collect()}
 
 
+def contents(wh):
+    """Every row of every table."""
+    return {t: sorted(map(tuple, wh.read(t).collect()), key=repr) for t in layers.ALL_TABLES}
+
+
 def test_overwrite_replaces_only_written_days_and_matches_names(spark, tables):
     wh = Warehouse.fresh(spark, "test-overwrite")
     log = read_session_log(spark, tables)
@@ -112,7 +117,7 @@ def test_restart_skips_finished_tables_and_matches_a_clean_run(spark, tables, mo
     assert written == ["dm_click_cube"]
     clean = Warehouse.fresh(spark, "test-clean")
     layers.run_backfill(spark, tables, clean, days)
-    report = lambda w: sorted(map(tuple, layers.table_day_counts(w, layers.ALL_TABLES, days).collect()))
+    report = contents
     assert report(wh) == report(clean)
     again = []
     layers.run_backfill(spark, tables, wh, days, after_table=again.append, run_id="may")
@@ -126,6 +131,18 @@ def test_mart_laws_hold(spark, tables):
                                            "exposure_rate_range", "register_positive"}
 
 
+def test_a_broken_mart_law_fails_the_check(spark, tables, monkeypatch):
+    real = layers.mart_rows
+
+    def doubled(spark_, tables_dir, wh, table, days):
+        rows = real(spark_, tables_dir, wh, table, days)
+        return rows.withColumn("total_count", F.col("total_count") * 2) if table == "dm_customer_cube" else rows
+
+    monkeypatch.setattr(layers, "mart_rows", doubled)
+    with pytest.raises(maintenance.MartCheckFailed, match="customer_cube_sum"):
+        maintenance.mart_invariant_check(spark, tables)
+
+
 def test_upsert_keeps_one_row_per_session_and_stage(spark, tables):
     wh = Warehouse.fresh(spark, "test-upsert")
     log = read_session_log(spark, tables)
@@ -149,8 +166,7 @@ def test_late_rows_merge_equals_a_full_rebuild(spark, tables):
     assert refreshed.days()
     full = Warehouse.fresh(spark, "test-full")
     layers.run_backfill(spark, tables, full, None)
-    report = lambda w: sorted(map(tuple, merges.late_row_report(w).collect()))
-    assert report(wh) == report(full)
+    assert contents(wh) == contents(full)
 
 
 def test_a_run_without_an_id_reads_the_log_as_it_is_now(spark, tables, monkeypatch):
