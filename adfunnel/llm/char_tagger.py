@@ -80,7 +80,7 @@ class CharTagger:
     def decode(self, emissions: np.ndarray) -> np.ndarray:
         """Best tags under the transitions, for rows of emissions: [row, character]."""
         moves = self.weights["moves"]
-        best, came = emissions[:, 0], []
+        best, came = emissions[:, 0].astype(float), []  # totals grow too long for 32 bits
         for t in range(1, emissions.shape[1]):
             ways = best[:, :, None] + moves
             came.append(ways.argmax(1))
@@ -90,6 +90,42 @@ class CharTagger:
             tags.append(step[np.arange(len(step)), tags[-1]])
         return np.stack(tags[::-1], 1)
 
+    def decode_long(self, emissions: np.ndarray, part: int = 1024) -> np.ndarray:
+        """As `decode` for one long row, [character, tag]. Its parts are decoded side by side, each for every tag that the
+        part before may end with; then the best of these are chained."""
+        whole = len(emissions) // part * part
+        groups = [g for g in (emissions[:whole].reshape(-1, part, self.tags), emissions[None, whole:]) if g.size]
+        runs = [self._from_each_tag(g) for g in groups]
+        totals = np.concatenate([best for best, _ in runs])  # [part, tag before, last tag]
+        score, before = totals[0, 0], []
+        for total in totals[1:]:
+            ways = score[:, None] + total
+            before.append(ways.argmax(0))
+            score = ways.max(0)
+        ends = [int(score.argmax())]
+        for step in reversed(before):
+            ends.append(int(step[ends[-1]]))
+        ends = np.array(ends[::-1])
+        entries, tags, first = np.append(0, ends[:-1]), [], 0
+        for best, came in runs:
+            some = np.arange(len(best))
+            own = [ends[first:first + len(best)]]
+            for step in reversed(came):
+                own.append(step[some, entries[first:first + len(best)], own[-1]])
+            tags.append(np.stack(own[::-1], 1).ravel())
+            first += len(best)
+        return np.concatenate(tags)
+
+    def _from_each_tag(self, emissions: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Best totals of rows of emissions for each tag before them and each last tag, and the tags they came by."""
+        moves = self.weights["moves"]
+        best, came = moves.astype(float) + emissions[:, 0, None], []
+        for t in range(1, emissions.shape[1]):
+            ways = best[..., None] + moves
+            came.append(ways.argmax(2).astype(np.int8))
+            best = ways.max(2) + emissions[:, t, None]
+        return best, came
+
     def _crf_gradient(self, emissions: np.ndarray, gold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Expected minus true counts of tags and of transitions, by the forward-backward method."""
         moves = self.weights["moves"]

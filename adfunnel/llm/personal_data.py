@@ -33,6 +33,10 @@ _TRIGGER = re.compile(r"[0-9@]")
 MARGIN = 24
 WINDOW = 48
 STEP = 24
+#: Longer stretches are decoded one by one, in parts that are read side by side.
+LONG = 2048
+#: Windows that the tagger reads at once.
+_WINDOWS = 4096
 #: Shortest span that the tagger may add.
 SHORTEST = 7
 
@@ -125,36 +129,46 @@ def stretches(text: str) -> list[tuple[int, int]]:
     return found
 
 
+def _scored(tagger: CharTagger, chars: np.ndarray) -> np.ndarray:
+    """Scores of every tag at every character, averaged over the windows that read it."""
+    starts = np.arange(0, chars.shape[1] - WINDOW + 1, STEP)
+    windows = chars[:, starts[:, None] + np.arange(WINDOW)].reshape(-1, WINDOW)
+    read = np.concatenate([tagger.emissions(windows[at:at + _WINDOWS]) for at in range(0, len(windows), _WINDOWS)])
+    read = read.reshape(len(chars), len(starts), WINDOW, -1)
+    scores, times = np.zeros((*chars.shape, tagger.tags), np.float32), np.zeros(chars.shape[1], np.float32)
+    for i, at in enumerate(starts):
+        scores[:, at:at + WINDOW] += read[:, i]
+        times[at:at + WINDOW] += 1
+    return scores / times[:, None]
+
+
 def tagged_spans(tagger: CharTagger, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """(start, kind, end) of what the tagger finds in each text."""
     places = [(i, start, end) for i, text in enumerate(texts) for start, end in stretches(text)]
     places.sort(key=lambda p: p[2] - p[1])  # stretches of like length are decoded together
-    found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    first = 0
+    tags, first = [], 0
     while first < len(places):
         last, longest = first, 0
-        while last < len(places) and (last == first or (places[last][2] - places[last][1]) * (last - first) < 50_000):
+        while last < len(places) and (last == first or (size := places[last][2] - places[last][1]) <= LONG and size * (last - first) < 50_000):
             longest = places[last][2] - places[last][1]
             last += 1
         group, first = places[first:last], last
-        width = WINDOW + -(-max(0, longest - WINDOW) // STEP) * STEP
-        chars = np.zeros((len(group), width), int)
+        chars = np.zeros((len(group), WINDOW + -(-max(0, longest - WINDOW) // STEP) * STEP), int)
         for row, (i, start, end) in zip(chars, group):
             row[:end - start] = char_classes(texts[i][start:end])
-        scores, times = np.zeros((len(group), width, tagger.tags), np.float32), np.zeros(width, np.float32)
-        for at in range(0, width - WINDOW + 1, STEP):
-            scores[:, at:at + WINDOW] += tagger.emissions(chars[:, at:at + WINDOW])
-            times[at:at + WINDOW] += 1
-        tags = tagger.decode(scores / times[:, None])
-        for (i, start, end), row in zip(group, tags):
-            row = row[:end - start]
-            edges = np.flatnonzero(np.diff(row, prepend=0, append=0))
-            for a, b in zip(edges.tolist(), edges[1:].tolist()):
-                span = texts[i][start + a:start + b]
-                if row[a] and len(span.strip(" ,.:\n")) >= SHORTEST and _TRIGGER.search(span):
-                    a += len(span) - len(span.lstrip(" ,.:\n"))
-                    b -= len(span) - len(span.rstrip(" ,.:\n"))
-                    found[i].append((start + a, int(row[a]) - 1, start + b))
+        scores = _scored(tagger, chars)
+        tags += [tagger.decode_long(scores[0])] if longest > LONG else list(tagger.decode(scores))
+
+    found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+    for (i, start, end), row in sorted(zip(places, tags), key=lambda p: p[0]):
+        row = row[:end - start]
+        edges = np.flatnonzero(np.diff(row, prepend=0, append=0))
+        for a, b in zip(edges.tolist(), edges[1:].tolist()):
+            span = texts[i][start + a:start + b]
+            if row[a] and len(span.strip(" ,.:\n")) >= SHORTEST and _TRIGGER.search(span):
+                a += len(span) - len(span.lstrip(" ,.:\n"))
+                b -= len(span) - len(span.rstrip(" ,.:\n"))
+                found[i].append((start + a, int(row[a]) - 1, start + b))
     return found
 
 
