@@ -16,13 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adfunnel.llm import license_texts
 from adfunnel.llm.text_blocks import LOWER, PLAIN_WORD, RollingHash, text_blocks
 
 #: Words that mark licensed text wherever they stand one after another, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: License notices by label.
+#: Whole licenses, standard headers and short notices by label.
 TEMPLATES = {
+    "mit": license_texts.MIT,
+    "isc": license_texts.ISC,
+    "bsd": license_texts.BSD,
+    "apache-2.0-header": license_texts.APACHE_HEADER,
+    "gpl-header": license_texts.GPL_HEADER,
     "mit-notice": "<<var;match=released|licensed|distributed|available>> under the "
                   "<<beginOptional>>terms of the<<endOptional>> MIT license",
     "apache-2.0": "licensed under the Apache license <<beginOptional>>version<<endOptional>> 2.0",
@@ -33,12 +39,15 @@ TEMPLATES = {
                  "<<beginOptional>><<var;match=nc|sa|nd>><<endOptional>> "
                  "<<beginOptional>><<var;match=sa|nd>><<endOptional>> <<var;match=1|2|3|4>> 0",
     "copyright-notice": "copyright <<var;words=12>> all rights reserved",
-    "mit-permission": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                      "and associated documentation files <<var;words=4>> to deal in the software without restriction",
-    "isc-permission": "permission to use copy modify and <<beginOptional>>or<<endOptional>> distribute this software "
-                      "for any purpose with or without fee is hereby granted",
-    "bsd-conditions": "redistribution and use in source and binary forms with or without modification are permitted "
-                      "provided that the following conditions are met",
+}
+#: Opening clauses of licenses, which say little by themselves: other conditions may follow.
+OPENINGS = {
+    "mit-opening": "permission is hereby granted free of charge to any person obtaining a copy of this software "
+                   "and associated documentation files <<var;words=4>> to deal in the software without restriction",
+    "isc-opening": "permission to use copy modify and <<beginOptional>>or<<endOptional>> distribute this software "
+                   "for any purpose with or without fee is hereby granted",
+    "bsd-opening": "redistribution and use in source and binary forms with or without modification are permitted "
+                   "provided that the following conditions are met",
 }
 
 _WORD_PATTERN = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -151,7 +160,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
     """
     phrases = PHRASES if phrases is None else phrases
     patterns = [(label, text) for text, label in phrases.items()]
-    patterns += list((TEMPLATES if templates is None else templates).items())
+    patterns += list((TEMPLATES | OPENINGS if templates is None else templates).items())
     n_phrases = len(phrases)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,7 +210,8 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
 def license_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Summary of `find_licenses`: places of phrases, and labels by phrases and by both.
 
-    `score` is 1 where a whole template matches, 0.5 where only phrases do, else 0.
+    `score` is 1 where a whole license, header or notice matches, 0.75 where only an opening clause does, 0.5 where
+    only phrases do, else 0.
     """
     phrases = F.filter("places", lambda p: p["phrase"])
     labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
@@ -210,5 +220,6 @@ def license_report(found: DataFrame, id_col: str = "doc_id") -> DataFrame:
         F.array_min(F.transform(phrases, lambda p: p["start"])).alias("first_word"),
         F.array_max(F.transform(phrases, lambda p: p["start"])).alias("last_word"),
         labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
-        F.when(F.exists("places", lambda p: ~p["phrase"]), 1.0)
+        F.when(F.exists("places", lambda p: ~p["phrase"] & ~p["label"].isin(*OPENINGS)), 1.0)
+         .when(F.exists("places", lambda p: ~p["phrase"]), 0.75)
          .when(F.size("places") > 0, 0.5).otherwise(0.0).alias("score"))
