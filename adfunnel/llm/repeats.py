@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.llm.phrase_automata import located, recurring
-from adfunnel.llm.text_blocks import RollingHash, TextBlock, mix, text_blocks
+from adfunnel.llm.text_blocks import RollingHash, TextBlock, mix, ranges, text_blocks
 
 #: Most bits of the filter of recurring seeds (128 MB); fuller filters let more windows be sent.
 MAX_FILTER_BITS = 1 << 30
@@ -66,11 +66,7 @@ class _Runs:
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Starts of all windows, and the run of each."""
         run = np.repeat(np.arange(len(self.start)), self.count)
-        return _ranges(self.start, self.count), run
-
-
-def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        return ranges(self.start, self.count), run
 
 
 def _runs(kind: WindowKind, rolling: RollingHash, first: np.ndarray) -> _Runs:
@@ -88,7 +84,7 @@ def _runs(kind: WindowKind, rolling: RollingHash, first: np.ndarray) -> _Runs:
     chosen = (np.minimum(back[:n], ahead[span - 1:span - 1 + n]) & place).astype(np.int64)
     sizes = np.maximum(np.diff(first) - kind.width + 1, 0)
     text = np.repeat(np.arange(len(sizes)), sizes)
-    starts = _ranges(first[:-1], sizes)
+    starts = ranges(first[:-1], sizes)
     new = np.flatnonzero(np.append(True, (np.diff(chosen[starts]) != 0) | (np.diff(text) != 0))[:len(starts)])
     return _Runs(starts[new], np.diff(np.append(new, len(starts))), text[new], seeds[chosen[starts[new]]])
 
@@ -216,7 +212,7 @@ def _questions(kind: WindowKind, block: TextBlock, ids: np.ndarray, keys: np.nda
     columns = [[] for _ in range(7)]
     for a, b in zip(edges, edges[1:]):
         part = slice(a, b)
-        sent = units[_ranges(starts[new[part]], length[part] + kind.width - 1)]
+        sent = units[ranges(starts[new[part]], length[part] + kind.width - 1)]
         if kind.words:
             sent = sent.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
         for column, values in zip(columns, (ids[of[part]], keys[of[part]], starts[new[part]] - first[of[part]],
@@ -248,7 +244,7 @@ def _answers(kind: WindowKind, table: pa.Table) -> pa.Table:
     for part in np.split(order, edges[1:-1][np.diff(before[:-1] // _PIECES[kind.words]) > 0]):
         if len(part):
             tables.append(_compared(kind, ids[part], keys[part], start[part], count[part],
-                                    units[_ranges(at[part], size[part])]))
+                                    units[ranges(at[part], size[part])]))
     return pa.concat_tables(tables)
 
 
@@ -271,7 +267,7 @@ def _compared(kind: WindowKind, ids: np.ndarray, keys: np.ndarray, start: np.nda
               units: np.ndarray) -> pa.Table:
     run, size = np.repeat(np.arange(len(count)), count), count + kind.width - 1
     ends = np.cumsum(size)
-    at, starts = _ranges(ends - size, count), _ranges(start, count)
+    at, starts = ranges(ends - size, count), ranges(start, count)
     hashes, text = RollingHash(units).ranges(at, at + kind.width), np.unique(ids, return_inverse=True)[1][run]
     if kind.words:
         covered = _flag_phrases(kind, hashes, text, starts, units, at, ends)
