@@ -29,6 +29,8 @@ BANDS = 32
 BAND_ROWS = 8
 #: Texts of one hub that a task handles. Larger groups are dealt over several tasks.
 GROUP_ROWS = 1024
+#: Bytes of text whose signatures are drawn at once.
+BLOCK_BYTES = 1 << 17
 
 _ODD = np.uint64(0xD1B54A32D192ED03)
 _RANK_BITS = 40
@@ -109,7 +111,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its number of words' hash, the hashes of its bands, and its elements as 32-bit values,
     an element that occurs several times having as many."""
     for batch in batches:
-        for block in text_blocks(batch.column(1)):
+        for block in text_blocks(batch.column(1), BLOCK_BYTES):
             hashes, counts, first, whole = shingles(block)
             signatures = dart_signatures(hashes, counts.astype(float), first, BANDS * BAND_ROWS)
             turns = np.arange(BANDS * BAND_ROWS, dtype=np.uint64)
@@ -142,11 +144,10 @@ def _all_parts(parts: Column) -> Column:
 
 def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """Pairs (hub, node) with the elements that only one of the two has, and whether they are similar."""
-    large = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts")).where("parts > 1")
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = pairs.join(large, "hub", "left").select("hub", "node", _part("node", parts).alias("part"))
-    hubs = (texts.select(F.col("node").alias("hub"), F.col("elements").alias("b")).join(pairs.select("hub").distinct(), "hub")
-            .join(large, "hub", "left").select("hub", "b", _all_parts(parts).alias("part")))
+    groups = pairs.groupBy("hub").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("parts"))
+    dealt = pairs.join(groups.where("parts > 1"), "hub", "left").select("hub", "node", _part("node", F.coalesce("parts", F.lit(1))).alias("part"))
+    hubs = texts.select(F.col("node").alias("hub"), F.col("elements").alias("b")).join(groups, "hub").select(
+        "hub", "b", _all_parts(F.col("parts")).alias("part"))
     both = dealt.join(texts.select("node", F.col("elements").alias("a")), "node").join(hubs, ["hub", "part"])
     edited = both.select("hub", "node", F.size("a").alias("size"), (F.size("a") + F.size("b")).alias("total"),
                          F.concat(F.array_except("a", "b"), F.array_except("b", "a")).alias("edits"))
@@ -189,7 +190,7 @@ def _links(members: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     hubs = (members.join(weight, "node").groupBy("band")
             .agg(F.max(F.struct("weight", -F.col("node"))).alias("top"))
             .select("band", (-F.col("top.col2")).alias("hub")))
-    pairs = members.join(hubs, "band").where("hub != node").select("hub", "node").distinct()
+    pairs = written(members.join(hubs, "band").where("hub != node").select("hub", "node").distinct(), "near-hubs")
     compared = written(_compared(pairs, texts, least), "near-pairs")
     return compared.where("similar").select("hub", "node").unionByName(_links_beside_hubs(compared, least))
 
