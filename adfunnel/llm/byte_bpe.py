@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 #: Cuts a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces remembered by a worker before it starts afresh. Bounds memory, has no effect on results.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 600_000
 REMEMBERED_CHARS = 40
 #: Rank of what is never merged.
 NEVER = 1 << 62

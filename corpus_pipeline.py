@@ -34,7 +34,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return decode_documents(encode_documents(docs), keep=("ids",))
+    # Written in between, so that executors run the workers of one step at a time.
+    return decode_documents(written(encode_documents(docs), "token-ids"), keep=("ids",))
 
 
 STAGES = [
