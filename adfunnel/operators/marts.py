@@ -12,7 +12,7 @@ devices of a group are simply its joined rows, since those are unique per device
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adfunnel.operators.joins import keyed
@@ -32,15 +32,25 @@ def customer_sources(customer: DataFrame) -> DataFrame:
 def customer_cube(profile: DataFrame) -> DataFrame:
     """Targeted reach by source, channel, device type, age band, gender and area."""
     keys = ["sources", "channels", "device_type", *_CUBE_DIMS]
-    return (profile.groupBy(*keys, DAY)
+    # Dealt out by group, as devices hardly repeat within one: counting them then moves no row again.
+    return (profile.select(*keys, "device_num", DAY).repartition(*keys, DAY).groupBy(*keys, DAY)
             .agg(F.count_distinct("device_num").alias("user_count"),
                  F.count("device_num").alias("total_count"))
             .select(*keys, "user_count", "total_count", DAY))
 
 
+def _counted_by_device(profile: DataFrame, dims: list[str], count: Column) -> DataFrame:
+    """Customer rows counted per device key and `dims`. They are dealt out by the device key alone, which serves both
+    the grouping and the join with stage rows, so that they move once."""
+    rows = keyed(profile).select(*DEVICE_KEY, *dims)
+    if dims:
+        rows = rows.repartition(*DEVICE_KEY)
+    return rows.groupBy(*DEVICE_KEY, *dims).agg(count)
+
+
 def _exposure_measures(exposure: DataFrame, profile: DataFrame, dims: list[str]) -> DataFrame:
     m = keyed(exposure).groupBy(*DEVICE_KEY).agg(F.count(F.lit(1)).alias("m"))
-    n = keyed(profile).groupBy(*DEVICE_KEY, *dims).agg(F.count(F.lit(1)).alias("n"))
+    n = _counted_by_device(profile, dims, F.count(F.lit(1)).alias("n"))
     keys = ["sources", "channels", "device_type", *dims]
     measures = (m.join(n, DEVICE_KEY, "inner")
                 .groupBy(*keys, DAY)
@@ -65,8 +75,7 @@ def exposure_cube(exposure: DataFrame, profile: DataFrame) -> DataFrame:
 def click_cube(click: DataFrame, profile: DataFrame) -> DataFrame:
     """Click pairs credited to every ad targeted at the key; pairs with a NULL ad count 0."""
     m = keyed(click).groupBy(*DEVICE_KEY).agg(F.count(F.lit(1)).alias("m"))
-    n = (keyed(profile).groupBy(*DEVICE_KEY, "age_range", "aid")
-         .agg(F.count("aid").alias("n_aid")))
+    n = _counted_by_device(profile, ["age_range", "aid"], F.count("aid").alias("n_aid"))
     return (m.join(n, DEVICE_KEY, "inner")
             .groupBy("sources", "channels", "age_range", "aid", DAY)
             .agg(F.sum(F.col("m") * F.col("n_aid")).alias("total_count"))

@@ -53,3 +53,11 @@ def test_empty_days_are_cleared_without_computing_rows_again(spark):
     assert [r.bdp_day for r in wh.read("log", schema=LOG_SCHEMA).collect()] == ["2025-05-02"] and computed.value == 1
     wh.write(spark.createDataFrame([], LOG_SCHEMA), "log", DAYS, schema=LOG_SCHEMA, clear_empty_days=True)
     assert not wh.read("log", schema=LOG_SCHEMA).count()
+
+
+def test_customer_rows_move_once_for_a_mart(spark):
+    customers = customer_profile(spark.createDataFrame(_log(spark).rdd.map(lambda r: tuple([None] * 18)), DW_CUSTOMER_SCHEMA))
+    stages = spark.createDataFrame(_log(spark).rdd.map(lambda r: tuple([None] * 8)), DW_STAGE_SCHEMA)
+    assert _plan(marts.customer_cube(customers)).count("Exchange") == 1
+    for mart in (marts.exposure_cube, marts.click_cube):  # stage rows, customer rows, groups
+        assert _plan(mart(stages, customers)).count("Exchange") == 3
