@@ -61,3 +61,14 @@ def test_customer_rows_move_once_for_a_mart(spark):
     assert _plan(marts.customer_cube(customers)).count("Exchange") == 1
     for mart in (marts.exposure_cube, marts.click_cube):  # stage rows, customer rows, groups
         assert _plan(mart(stages, customers)).count("Exchange") == 3
+
+
+def test_days_that_differ_between_builds_are_found(spark):
+    """Also when a value only moves to another column, or a row is repeated."""
+    same, moved, repeated = "2025-05-01", "2025-05-02", "2025-05-03"
+    old, new = Warehouse.fresh(spark, "old"), Warehouse.fresh(spark, "new")
+    for wh, rows in ((old, [("a", None, "1", "x", 1, same), ("a", None, "1", "x", 1, moved), ("a", "b", "1", "x", 1, repeated)]),
+                     (new, [("a", None, "1", "x", 1, same), (None, "a", "1", "x", 1, moved), *[("a", "b", "1", "x", 1, repeated)] * 2])):
+        wh.write(spark.createDataFrame(rows, DM_CLICK_CUBE_SCHEMA), "dm_click_cube")
+    found = differences._changed_days(old, new, "dm_click_cube")
+    assert sorted(r.bdp_day for r in found.collect()) == [moved, repeated]
