@@ -63,6 +63,13 @@ def test_customer_rows_move_once_for_a_mart(spark):
         assert _plan(mart(stages, customers)).count("Exchange") == 3
 
 
+def test_rows_stay_where_they_are_when_few_sessions_are_erased(spark):
+    sessions, few = erasure._sendable(spark.createDataFrame([("s0", True)], "release_session string, by_session boolean").checkpoint())
+    marked = erasure._without(_log(spark), sessions, None)
+    assert few and "Exchange hashpartitioning" not in _plan(marked)
+    assert {r.release_session: r.erased for r in marked.collect()} == {"s0": True, "s1": False}
+
+
 def test_days_that_differ_between_builds_are_found(spark):
     """Also when a value only moves to another column, or a row is repeated."""
     same, moved, repeated = "2025-05-01", "2025-05-02", "2025-05-03"
