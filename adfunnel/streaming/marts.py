@@ -30,7 +30,10 @@ class _Batches(Warehouse):
 
     def add(self, rows: DataFrame, table: str, batch: int) -> None:
         names = self.schema(table).fieldNames()
-        (rows.select(*names).hint("rebalance", DAY).write.mode("overwrite").partitionBy(DAY)
+        rows = rows.select(*names)
+        if table in MART_TABLES:  # detail rows come straight from the log, and stay where they are
+            rows = rows.hint("rebalance", DAY)
+        (rows.write.mode("overwrite").partitionBy(DAY)
              .parquet(f"{self.path(table)}/batch={batch}"))
 
 
