@@ -35,8 +35,11 @@ def duplicate_events(log: DataFrame) -> DataFrame:
 
 
 def dedup_log(log: DataFrame) -> DataFrame:
-    """Exactly one row per distinct log row (all nine columns compared)."""
-    return log.select(*LOG_COLUMNS).dropDuplicates()
+    """Exactly one row per distinct log row (all nine columns compared).
+
+    Few rows are copies, so they are dealt out before any is dropped: a task that reads the log holds none in memory.
+    """
+    return log.select(*LOG_COLUMNS).repartition(*LOG_COLUMNS).dropDuplicates()
 
 
 def late_arrivals(log: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ def test_customer_rows_move_once_for_a_mart(spark):
         assert _plan(mart(stages, customers)).count("Exchange") == 3
 
 
+def test_log_rows_are_dealt_out_before_copies_are_dropped(spark):
+    read = _plan(quality.dedup_log(_log(spark))).rpartition("Exchange")[2]
+    assert "Aggregate" not in read
+
+
 def test_rows_stay_where_they_are_when_few_sessions_are_erased(spark):
     sessions, few = erasure._sendable(spark.createDataFrame([("s0", True)], "release_session string, by_session boolean").checkpoint())
     marked = erasure._without(_log(spark), sessions, None)
