@@ -138,8 +138,8 @@ class ByteBpe:
                 at, choices = tried.pop()
         return tuple(ids)
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text, special tokens' names being ordinary text."""
+    def encode(self, text: str, remembered: int = REMEMBERED_PIECES) -> list[int]:
+        """Token ids of a text, special tokens' names being ordinary text. At most `remembered` pieces are kept."""
         ids: list[int] = []
         known = self._pieces.get
         for piece in self._split.findall(text):
@@ -147,7 +147,7 @@ class ByteBpe:
             if found is None:
                 found = self.encode_piece(piece.encode().decode("latin-1"))
                 if len(piece) <= REMEMBERED_CHARS:
-                    if len(self._pieces) >= REMEMBERED_PIECES:
+                    if len(self._pieces) >= remembered:
                         self._pieces.clear()
                     self._pieces[piece] = found
             ids += found
@@ -163,11 +163,13 @@ def _shared(rank_file: bytes, split_pattern: str) -> ByteBpe:
 
 
 def encode_documents(docs: DataFrame, rank_path: str | None = None, id_col: str = "doc_id",
-                     text_col: str = "text", split_pattern: str = SPLIT_PATTERN) -> DataFrame:
+                     text_col: str = "text", split_pattern: str = SPLIT_PATTERN,
+                     remembered: int = REMEMBERED_PIECES) -> DataFrame:
     """Token ids of every text: `id_col` and `ids array<int>`, one row per input row.
 
     Null and empty texts have no ids. The vocabulary (about a megabyte) is read once and sent to
-    the executors.
+    the executors. Each worker remembers the ids of up to `remembered` pieces, some 150 bytes each;
+    fewer take less memory and more time.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_path or default_rank_file()))
 
@@ -175,7 +177,7 @@ def encode_documents(docs: DataFrame, rank_path: str | None = None, id_col: str
         bpe = _shared(ranks.value, split_pattern)
         for batch in batches:
             for rows in _row_slices(batch):
-                found = [np.array(bpe.encode(t or ""), np.int32) for t in rows.column(1).to_pylist()]
+                found = [np.array(bpe.encode(t or "", remembered), np.int32) for t in rows.column(1).to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.RecordBatch.from_arrays([rows.column(0), ids], ["id", "ids"])

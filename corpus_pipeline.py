@@ -17,6 +17,10 @@ from adfunnel.llm.queries import quality_model
 from adfunnel.llm.tables import read_table, written
 
 
+#: Pieces of text that each encoding worker remembers. Executors still hold the memory of earlier stages by then.
+REMEMBERED_PIECES = 100_000
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return drop_low_quality(docs, quality_model(docs, read_table(spark, folder, "labels")))
 
@@ -35,7 +39,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     # Written in between, so that executors run the workers of one step at a time.
-    return decode_documents(written(encode_documents(docs), "token-ids"), keep=("ids",))
+    return decode_documents(written(encode_documents(docs, remembered=REMEMBERED_PIECES), "token-ids"), keep=("ids",))
 
 
 STAGES = [

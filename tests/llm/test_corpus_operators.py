@@ -210,6 +210,16 @@ def test_byte_bpe_equals_tiktoken(docs):
         assert bpe.encode(t) == other.encode_ordinary(t)
 
 
+def test_byte_bpe_with_few_remembered_pieces(docs):
+    bpe = byte_bpe.ByteBpe(byte_bpe.read_rank_file(byte_bpe.default_rank_file()))
+    text = " ".join(f"word{i}x{i * i}" for i in range(500))
+    assert bpe.encode(text, remembered=20) == bpe.encode(text)
+    few = byte_bpe.ByteBpe(byte_bpe.read_rank_file(byte_bpe.default_rank_file()))
+    few.encode(text, remembered=20)
+    assert 0 < len(few._pieces) <= 20 < len(bpe._pieces)
+    assert rows_of(byte_bpe.encode_documents(docs, remembered=20)) == rows_of(byte_bpe.encode_documents(docs))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for found in (exact_dedup.exact_copies(none), near_dedup.near_duplicates(none), repeated_text.remove_repeated_phrases(none),
