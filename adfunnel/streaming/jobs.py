@@ -21,6 +21,7 @@ from adfunnel.operators import detail
 from adfunnel.schema import (
     DAY, DM_REGISTER_USERS_SCHEMA, DW_CUSTOMER_SCHEMA, DW_STAGE_SCHEMA, LOG_COLUMNS, LOG_SCHEMA, STAGE_EXPOSURE,
 )
+from adfunnel.sources.warehouse import COMPRESSION
 from adfunnel.streaming.versions import write_version
 
 # Results of the counting jobs, for `versions.read_latest`.
@@ -48,7 +49,7 @@ def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:
 
 def _append_files(df: DataFrame, out_dir: str, checkpoint_dir: str, partition: bool = True) -> DataStreamWriter:
     writer = (df.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir))
+              .option("checkpointLocation", checkpoint_dir).option("compression", COMPRESSION))
     if partition:
         writer = writer.partitionBy(DAY)
     return writer.option("path", out_dir)
@@ -82,7 +83,8 @@ def dedup_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
     so long payloads do not inflate it; a digest collision is practically impossible.
     """
     log = read_log_stream(spark, source_dir, files_per_batch)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS])), 256)
+    # As 32 bytes, half of its hexadecimal text; digests hardly compress in shuffles and state.
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in LOG_COLUMNS])), 256))
     rows = log.withColumn("row_digest", digest).dropDuplicates(["row_digest"]).drop("row_digest")
     return _append_files(rows, out_dir, checkpoint_dir)
 

@@ -71,6 +71,14 @@ def test_dedup_stream_emits_each_distinct_row_once(spark, landed):
     assert same(got, quality.dedup_log(landed["log"]))
 
 
+def test_dedup_stream_keeps_32_bytes_of_each_row(spark, landed):
+    out, ckpt = paths(landed, "dedup-state")
+    jobs.run_until_caught_up(jobs.dedup_stream(spark, landed["landing"], out, ckpt))
+    digest = F.col("key.row_digest")
+    sizes = spark.read.format("statestore").load(ckpt).select(F.typeof(digest), F.octet_length(digest)).distinct()
+    assert [tuple(r) for r in sizes.collect()] == [("binary", 32)]
+
+
 def test_register_users_stream_equals_the_mart(spark, landed):
     out, ckpt = paths(landed, "register")
     users = read_users(spark, landed["tables"])
