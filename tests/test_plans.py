@@ -90,3 +90,9 @@ def test_a_frequent_device_is_paired_in_several_tasks(spark, log, monkeypatch):
     rows = joins._paired(joins.keyed(frequent).select(*DEVICE_KEY, "release_session"),
                          joins.keyed(profile).select(*DEVICE_KEY), "release_session")
     assert rows.select("split").distinct().count() > 1
+
+
+def test_pairs_are_made_by_several_tasks_for_each_core(spark, log):
+    profile = detail.customer_profile(detail.dw_customer(log))
+    pairs = joins.join_exposure_customer(detail.dw_exposure(log), profile)
+    assert pairs.rdd.getNumPartitions() >= joins.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
